@@ -1,0 +1,349 @@
+"""Grouped linear-model fits: one logistic regression or linear SVM per segment.
+
+MLlib fits one model per call, and each call makes ~30 passes over its data.
+A study needs a pair of models for each of many segments, so this module fits
+all of them together: every pass is ONE aggregation over the cached training
+rows, grouped by segment, that returns the loss, gradient and Hessian of each
+segment's model (plus the loss at a ladder of step sizes for the line search).
+Only these small per-segment sums reach the driver, where a 15x15 Newton
+system per segment is solved with NumPy.
+
+Objectives (n training rows of a segment, s_j the sample standard deviation of
+feature j on them, intercept b not penalised, a feature with s_j = 0 pinned at
+w_j = 0 -- the same objective as MLlib with standardization on):
+
+* logistic: mean(log(1 + exp(m)) - y*m) + (reg/2) * sum_j (w_j * s_j)^2
+* linear SVM: mean(max(0, 1 - t*m)) + (reg/2) * sum_j (w_j * s_j)^2, t = 2y - 1
+
+with m = b + w.x. Logistic loss is smooth, so Newton's method with a backtracking
+line search reaches the unique minimiser to machine precision in a handful of
+passes. Hinge loss is not smooth: it is replaced by a Huber-smoothed hinge of
+width h (exact outside [0, h], never more than h/2 below the hinge), minimised
+by Newton for a decreasing sequence of h, each warm-started from the last. The
+final h bounds the gap to the true hinge objective by h/2.
+
+Scale: the per-pass cost is one narrow scan of the training rows (kept
+materialised) joined with a broadcast table of one coefficient row per
+segment. Aggregation is partial per task, so a segment holding most rows is no
+hot spot. The number of segments is checked against `max_segments` because
+their coefficients are broadcast and solved on the driver.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOGISTIC = "logistic"
+SVM = "svm"
+
+# Step sizes tried in every line search, evaluated in the same pass.
+ALPHAS = tuple(2.0 ** -k for k in range(0, 24))
+ARMIJO = 1e-4
+MAX_SEGMENTS = 100_000
+
+
+@dataclass
+class Fit:
+    """A fitted model of one segment (or the reason there is none)."""
+
+    segment: str
+    model: str
+    status: str  # 'ok', 'empty' or 'single_class'
+    n_train: int
+    n_positive: int
+    coefficients: np.ndarray | None = None
+    intercept: float | None = None
+    std: np.ndarray | None = None
+    objective: float | None = None
+    passes: int = 0
+    history: list = field(default_factory=list)
+
+
+def _softplus(z):
+    return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
+
+
+def _smooth_hinge(z, h):
+    return F.when(z <= 0, F.lit(0.0)).when(z < h, z * z / (2.0 * h)).otherwise(z - h / 2.0)
+
+
+def _row_terms(kind: str, y, m, md, h):
+    """Per-row loss, first and second derivative of the loss in the margin, and ladder losses.
+
+    Computed once per row in a projection so the many sums of a pass share them.
+    """
+    me = m + md  # the full Newton step: where gradient and Hessian are taken
+    if kind == LOGISTIC:
+        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-me))
+        r = prob - y
+        v = prob * (F.lit(1.0) - prob)
+        loss_e = _softplus(me) - y * me
+        exact = loss_e
+        ladder = [_softplus(m + md * a) - y * (m + md * a) for a in ALPHAS]
+    else:
+        t = y * 2.0 - 1.0
+        z = F.lit(1.0) - t * me
+        r = -t * F.least(F.greatest(z / h, F.lit(0.0)), F.lit(1.0))
+        v = F.when((z > 0) & (z < h), F.lit(1.0) / h).otherwise(F.lit(0.0))
+        loss_e = _smooth_hinge(z, h)
+        exact = F.greatest(z, F.lit(0.0))
+        ladder = [_smooth_hinge(F.lit(1.0) - t * (m + md * a), h) for a in ALPHAS]
+    return [
+        exact.alias("_exact"),
+        loss_e.alias("_loss"),
+        r.alias("_r"),
+        v.alias("_v"),
+        *[e.alias(f"_ls{i}") for i, e in enumerate(ladder)],
+    ]
+
+
+def _aggregates(p: int, x: list):
+    """Sum expressions of one pass: loss, gradient, Hessian and step-ladder losses."""
+    r, v = F.col("_r"), F.col("_v")
+    aggs = [F.sum("_exact").alias("exact_loss"), F.sum("_loss").alias("loss"), F.sum(r).alias("g_b")]
+    aggs += [F.sum(r * x[j]).alias(f"g_{j}") for j in range(p)]
+    aggs += [F.sum(v).alias("h_bb")]
+    aggs += [F.sum(v * x[j]).alias(f"h_b{j}") for j in range(p)]
+    for j in range(p):
+        for k in range(j, p):
+            aggs.append(F.sum(v * x[j] * x[k]).alias(f"h_{j}_{k}"))
+    aggs += [F.sum(f"_ls{i}").alias(f"ls_{i}") for i in range(len(ALPHAS))]
+    return aggs
+
+
+def _unpack(row, p: int):
+    g = np.array([row["g_b"]] + [row[f"g_{j}"] for j in range(p)], dtype=float)
+    H = np.zeros((p + 1, p + 1))
+    H[0, 0] = row["h_bb"]
+    for j in range(p):
+        H[0, j + 1] = H[j + 1, 0] = row[f"h_b{j}"]
+        for k in range(j, p):
+            H[j + 1, k + 1] = H[k + 1, j + 1] = row[f"h_{j}_{k}"]
+    ladder = np.array([row[f"ls_{i}"] for i in range(len(ALPHAS))], dtype=float)
+    return float(row["loss"]), float(row["exact_loss"]), g, H, ladder
+
+
+@dataclass
+class _State:
+    fit: Fit
+    theta: np.ndarray  # [b, w_0..w_{p-1}]
+    direction: np.ndarray
+    free: np.ndarray  # boolean mask over theta
+    scale: np.ndarray  # [1, 1/s_j] used to condition the Newton system
+    pen: np.ndarray  # [0, s_j^2]
+    reg: float
+    levels: list  # smoothing widths still to solve (SVM), current first
+    f_base: float | None = None
+    g_base: np.ndarray | None = None
+    H_base: np.ndarray | None = None
+    searching: bool = False
+    done: bool = False
+    level_steps: int = 0
+    damping: float = 0.0
+
+    @property
+    def h(self) -> float:
+        return self.levels[0]
+
+    @property
+    def final_level(self) -> bool:
+        return len(self.levels) == 1
+
+
+def _objective(st: _State, mean_loss: float, theta: np.ndarray) -> float:
+    return mean_loss + 0.5 * st.reg * float(np.sum(st.pen * theta * theta))
+
+
+def _newton_direction(st: _State, g: np.ndarray, H: np.ndarray) -> np.ndarray:
+    """Damped Newton step on the free coordinates, solved in standardised units."""
+    free = st.free
+    D = st.scale[free]
+    Hs = H[np.ix_(free, free)] * np.outer(D, D)
+    gs = g[free] * D
+    level = max(1e-300, float(np.trace(Hs)) / len(D))
+    Hs = Hs + np.eye(len(D)) * level * (1e-12 + st.damping)
+    try:
+        u = -np.linalg.solve(Hs, gs)
+    except np.linalg.LinAlgError:
+        u = -np.linalg.lstsq(Hs, gs, rcond=None)[0]
+    d = np.zeros_like(st.theta)
+    d[free] = u * D
+    return d
+
+
+def fit_grouped(
+    rows: DataFrame,
+    features: list[str],
+    kind: str,
+    reg: float,
+    segments: list[str] | None = None,
+    segment_col: str = "segment",
+    label_col: str = "label",
+    tol: float = 1e-13,
+    max_passes: int = 300,
+    smoothing: tuple[float, ...] = (2.0, 1e-1, 1e-2, 1e-3, 1e-4, 1e-6),
+    max_segments: int = MAX_SEGMENTS,
+) -> dict[str, Fit]:
+    """Fit one model of `kind` per segment on `rows` (segment, label, features).
+
+    `rows` should be materialised by the caller; it is scanned once per pass.
+    Feature columns must be non-null numbers. Returns a Fit per segment,
+    including segments listed in `segments` that have no rows ('empty').
+    """
+    spark = rows.sparkSession
+    p = len(features)
+    x = [F.col(c).cast("double") for c in features]
+    y = F.col(label_col).cast("double")
+
+    stats_aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("n_pos")]
+    stats_aggs += [F.stddev_samp(x[j]).alias(f"s_{j}") for j in range(p)]
+    stats = rows.groupBy(segment_col).agg(*stats_aggs).collect()
+    if len(stats) > max_segments:
+        raise ValueError(
+            f"{len(stats)} segments exceed max_segments={max_segments}; "
+            "coefficients of every segment are broadcast and solved on the driver"
+        )
+
+    fits: dict[str, Fit] = {}
+    states: dict[str, _State] = {}
+    for r in stats:
+        seg = r[segment_col]
+        n, n_pos = int(r["n"]), int(round(r["n_pos"] or 0))
+        std = np.array([float(r[f"s_{j}"] or 0.0) if n > 1 else 0.0 for j in range(p)])
+        status = "ok" if 0 < n_pos < n else "single_class"
+        fit = Fit(seg, kind, status, n, n_pos, std=std)
+        fits[seg] = fit
+        if status != "ok":
+            continue
+        free = np.concatenate([[True], std > 0])
+        theta = np.zeros(p + 1)
+        if kind == LOGISTIC:
+            theta[0] = np.log(n_pos / (n - n_pos))
+        scale = np.concatenate([[1.0], np.where(std > 0, 1.0 / np.where(std > 0, std, 1.0), 1.0)])
+        pen = np.concatenate([[0.0], std**2])
+        levels = list(smoothing) if kind == SVM else [1.0]
+        states[seg] = _State(fit, theta, np.zeros(p + 1), free, scale, pen, reg, levels)
+    for seg in segments or []:
+        if seg not in fits:
+            fits[seg] = Fit(seg, kind, "empty", 0, 0)
+
+    coef_schema = T.StructType(
+        [T.StructField(segment_col, T.StringType()), T.StructField("_h", T.DoubleType())]
+        + [T.StructField(f"_t{j}", T.DoubleType()) for j in range(p + 1)]
+        + [T.StructField(f"_d{j}", T.DoubleType()) for j in range(p + 1)]
+    )
+    xs = [F.col(f"_x{j}") for j in range(p)]
+    m = F.col("_t0") + sum((F.col(f"_t{j + 1}") * xs[j] for j in range(p)), F.lit(0.0))
+    md = F.col("_d0") + sum((F.col(f"_d{j + 1}") * xs[j] for j in range(p)), F.lit(0.0))
+    base = rows.select(
+        F.col(segment_col), y.alias("_y"), *[x[j].alias(f"_x{j}") for j in range(p)]
+    )
+    margins = [F.col(segment_col), F.col("_y"), *xs, m.alias("_m"), md.alias("_md"), F.col("_h")]
+    terms = _row_terms(kind, F.col("_y"), F.col("_m"), F.col("_md"), F.col("_h"))
+    aggs = _aggregates(p, xs)
+
+    passes = 0
+    while passes < max_passes:
+        active = [s for s in states.values() if not s.done]
+        if not active:
+            break
+        table = spark.createDataFrame(
+            [
+                (s.fit.segment, float(s.h), *map(float, s.theta), *map(float, s.direction))
+                for s in active
+            ],
+            coef_schema,
+        )
+        result = (
+            base.join(F.broadcast(table), segment_col)
+            .select(*margins)
+            .select(F.col(segment_col), *xs, *terms)
+            .groupBy(segment_col)
+            .agg(*aggs)
+            .collect()
+        )
+        passes += 1
+        for row in result:
+            st = states[row[segment_col]]
+            st.fit.passes = passes
+            _advance(st, row, p, tol)
+    for st in states.values():
+        fit = st.fit
+        fit.intercept = float(st.theta[0])
+        fit.coefficients = st.theta[1:].copy()
+    return fits
+
+
+def _advance(st: _State, row, p: int, tol: float) -> None:
+    """Update one segment's solver state from the sums of one pass."""
+    n = st.fit.n_train
+    loss, exact, g_sum, H_sum, ladder = _unpack(row, p)
+    if st.searching:
+        base = st.theta
+        f_ladder = np.array(
+            [_objective(st, ladder[i] / n, base + a * st.direction) for i, a in enumerate(ALPHAS)]
+        )
+        slope = float(st.g_base @ st.direction)
+        accepted = [
+            i for i, a in enumerate(ALPHAS) if f_ladder[i] <= st.f_base + ARMIJO * a * slope
+        ]
+        st.searching = False
+        if accepted and accepted[0] == 0:
+            # Full step taken: the sums of this pass were taken there.
+            st.theta = base + st.direction
+            st.damping = st.damping / 10.0 if st.damping > 1e-9 else 0.0
+        elif accepted and accepted[0] <= 6:
+            st.theta = base + ALPHAS[accepted[0]] * st.direction
+            st.direction = np.zeros_like(st.theta)
+            return  # gradient at the accepted point is taken next pass
+        else:
+            # No useful step along the Newton direction: its quadratic model is
+            # poor here (too little curvature). Damp towards the gradient and
+            # search again from the same point.
+            if accepted:
+                st.theta = base + ALPHAS[accepted[0]] * st.direction
+                st.direction = np.zeros_like(st.theta)
+                st.damping = max(st.damping * 10.0, 1e-6)
+                return
+            st.damping = max(st.damping * 10.0, 1e-6)
+            if st.damping > 1e12:
+                _level_done(st)
+                return
+            st.direction = _newton_direction(st, st.g_base, st.H_base)
+            st.searching = True
+            return
+    # Sums were taken at theta.
+    f = _objective(st, loss / n, st.theta)
+    g = g_sum / n + st.reg * st.pen * st.theta
+    H = H_sum / n + np.diag(st.reg * st.pen)
+    st.fit.objective = _objective(st, exact / n, st.theta)
+    d = _newton_direction(st, g, H)
+    decrement = -float(g @ d)
+    st.level_steps += 1
+    st.fit.history.append((st.h, f, decrement, st.damping))
+    if st.final_level:
+        limit, cap = tol * max(1.0, abs(f)), 100
+    else:
+        # An intermediate smoothing level is only a warm start: its objective
+        # is within h/2 of the target anyway.
+        limit, cap = (1e-2 * st.h) ** 2, 12
+    if decrement <= limit or st.level_steps >= cap:
+        _level_done(st)
+        return
+    st.f_base, st.g_base, st.H_base, st.direction, st.searching = f, g, H, d, True
+
+
+def _level_done(st: _State) -> None:
+    st.direction = np.zeros_like(st.theta)
+    st.searching = False
+    st.level_steps = 0
+    st.damping = 0.0
+    if len(st.levels) > 1:
+        st.levels.pop(0)
+        return
+    st.done = True
