@@ -66,12 +66,13 @@ def salted_join(
         "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(id_col)), F.lit(salts))).otherwise(F.lit(0)).cast("long")
     )
     d = dim.withColumnRenamed(key, "_dkey")
+    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
     d = d.withColumn(
         "_dsalt",
         F.explode(
-            F.when(F.col("_dkey").isin(hot) if hot else F.lit(False), F.sequence(F.lit(0), F.lit(salts - 1)))
-            .otherwise(F.array(F.lit(0)))
-        ).cast("long"),
+            F.when(F.col("_dkey").isin(hot) if hot else F.lit(False), every_salt)
+            .otherwise(F.array(F.lit(0).cast("long")))
+        ),
     )
     cond = (f[key] == d["_dkey"]) & (f["_salt"] == d["_dsalt"])
     if condition is not None:

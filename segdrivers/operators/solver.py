@@ -2,11 +2,13 @@
 
 MLlib fits one model per call, and each call makes ~30 passes over its data.
 A study needs a pair of models for each of many segments, so this module fits
-all of them together: every pass is ONE aggregation over the cached training
-rows, grouped by segment, that returns the loss, gradient and Hessian of each
-segment's model (plus the loss at a ladder of step sizes for the line search).
-Only these small per-segment sums reach the driver, where a 15x15 Newton
-system per segment is solved with NumPy.
+all of them together: every pass is ONE Spark job over the cached training
+rows that returns the loss, gradient and Hessian of each segment's model (plus
+the loss at a ladder of step sizes for the line search). As in MLlib's own
+solvers, each task computes the partial sums of its rows with dense linear
+algebra (NumPy over Arrow batches, `mapInPandas`), and Spark sums the partials
+per segment in a grouped aggregation. Only these small per-segment sums reach
+the driver, where a 15x15 Newton system per segment is solved with NumPy.
 
 Objectives (n training rows of a segment, s_j the sample standard deviation of
 feature j on them, intercept b not penalised, a feature with s_j = 0 pinned at
@@ -23,20 +25,25 @@ by Newton for a decreasing sequence of h, each warm-started from the last. The
 final h bounds the gap to the true hinge objective by h/2.
 
 Scale: the per-pass cost is one narrow scan of the training rows (kept
-materialised) joined with a broadcast table of one coefficient row per
-segment. Aggregation is partial per task, so a segment holding most rows is no
-hot spot. The number of segments is checked against `max_segments` because
-their coefficients are broadcast and solved on the driver.
+materialised); the current coefficients of every segment travel with the task
+(one small vector per segment). Each task emits one row of partial sums per
+segment it saw, so a segment holding most rows is no hot spot, and the
+partials are summed by a shuffle of (segment, position) keys. The number of
+segments is checked against `max_segments` because their coefficients ship
+with every task and are solved on the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import sys
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from segdrivers.session import ship_with_tasks
 
 LOGISTIC = "logistic"
 SVM = "svm"
@@ -64,68 +71,75 @@ class Fit:
     history: list = field(default_factory=list)
 
 
-def _softplus(z):
-    return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-
-
-def _smooth_hinge(z, h):
-    return F.when(z <= 0, F.lit(0.0)).when(z < h, z * z / (2.0 * h)).otherwise(z - h / 2.0)
+def _losses(kind: str, margin: np.ndarray, y: np.ndarray, h: float) -> np.ndarray:
+    """Per-row loss at the given margins (smoothed hinge of width h for the SVM)."""
+    if kind == LOGISTIC:
+        return np.logaddexp(0.0, margin) - y * margin
+    z = 1.0 - (2.0 * y - 1.0) * margin
+    return np.where(z <= 0, 0.0, np.where(z < h, z * z / (2.0 * h), z - h / 2.0))
 
 
-def _row_terms(kind: str, y, m, md, h):
-    """Per-row loss, first and second derivative of the loss in the margin, and ladder losses.
+def _partial_sums(kind: str, X: np.ndarray, y: np.ndarray, theta: np.ndarray, d: np.ndarray, h: float) -> np.ndarray:
+    """[exact loss, loss, gradient (p+1), Hessian ((p+1)^2), ladder losses] summed over rows.
 
-    Computed once per row in a projection so the many sums of a pass share them.
+    Gradient and Hessian are taken at theta + d (the full Newton step); the
+    ladder holds the loss at theta + a*d for every step size a.
     """
-    me = m + md  # the full Newton step: where gradient and Hessian are taken
+    m = theta[0] + X @ theta[1:]
+    md = d[0] + X @ d[1:]
+    me = m + md
     if kind == LOGISTIC:
-        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-me))
+        prob = 0.5 * (1.0 + np.tanh(0.5 * me))
         r = prob - y
-        v = prob * (F.lit(1.0) - prob)
-        loss_e = _softplus(me) - y * me
-        exact = loss_e
-        ladder = [_softplus(m + md * a) - y * (m + md * a) for a in ALPHAS]
+        v = prob * (1.0 - prob)
+        loss = np.logaddexp(0.0, me) - y * me
+        exact = loss
     else:
-        t = y * 2.0 - 1.0
-        z = F.lit(1.0) - t * me
-        r = -t * F.least(F.greatest(z / h, F.lit(0.0)), F.lit(1.0))
-        v = F.when((z > 0) & (z < h), F.lit(1.0) / h).otherwise(F.lit(0.0))
-        loss_e = _smooth_hinge(z, h)
-        exact = F.greatest(z, F.lit(0.0))
-        ladder = [_smooth_hinge(F.lit(1.0) - t * (m + md * a), h) for a in ALPHAS]
-    return [
-        exact.alias("_exact"),
-        loss_e.alias("_loss"),
-        r.alias("_r"),
-        v.alias("_v"),
-        *[e.alias(f"_ls{i}") for i, e in enumerate(ladder)],
-    ]
-
-
-def _aggregates(p: int, x: list):
-    """Sum expressions of one pass: loss, gradient, Hessian and step-ladder losses."""
-    r, v = F.col("_r"), F.col("_v")
-    aggs = [F.sum("_exact").alias("exact_loss"), F.sum("_loss").alias("loss"), F.sum(r).alias("g_b")]
-    aggs += [F.sum(r * x[j]).alias(f"g_{j}") for j in range(p)]
-    aggs += [F.sum(v).alias("h_bb")]
-    aggs += [F.sum(v * x[j]).alias(f"h_b{j}") for j in range(p)]
-    for j in range(p):
-        for k in range(j, p):
-            aggs.append(F.sum(v * x[j] * x[k]).alias(f"h_{j}_{k}"))
-    aggs += [F.sum(f"_ls{i}").alias(f"ls_{i}") for i in range(len(ALPHAS))]
-    return aggs
-
-
-def _unpack(row, p: int):
-    g = np.array([row["g_b"]] + [row[f"g_{j}"] for j in range(p)], dtype=float)
-    H = np.zeros((p + 1, p + 1))
-    H[0, 0] = row["h_bb"]
-    for j in range(p):
-        H[0, j + 1] = H[j + 1, 0] = row[f"h_b{j}"]
-        for k in range(j, p):
-            H[j + 1, k + 1] = H[k + 1, j + 1] = row[f"h_{j}_{k}"]
-    ladder = np.array([row[f"ls_{i}"] for i in range(len(ALPHAS))], dtype=float)
-    return float(row["loss"]), float(row["exact_loss"]), g, H, ladder
+        t = 2.0 * y - 1.0
+        z = 1.0 - t * me
+        r = -t * np.clip(z / h, 0.0, 1.0)
+        v = np.where((z > 0) & (z < h), 1.0 / h, 0.0)
+        loss = _losses(kind, me, y, h)
+        exact = np.maximum(z, 0.0)
+    Xt = np.hstack([np.ones((X.shape[0], 1)), X])
+    g = Xt.T @ r
+    H = (Xt * v[:, None]).T @ Xt
+    ladder = np.array([_losses(kind, m + a * md, y, h).sum() for a in ALPHAS])
+    return np.concatenate([[exact.sum(), loss.sum()], g, H.ravel(), ladder])
+
+
+def _unpack(stats, p: int):
+    k = p + 1
+    stats = np.asarray(stats, dtype=float)
+    g = stats[2 : 2 + k]
+    H = stats[2 + k : 2 + k + k * k].reshape(k, k)
+    ladder = stats[2 + k + k * k :]
+    return float(stats[1]), float(stats[0]), g, H, ladder
+
+
+def _pass_function(kind: str, p: int, features: list[str], label_col: str, segment_col: str, coefs: dict):
+    """A mapInPandas function emitting (segment, partial sums) per segment of a task's rows."""
+
+    def run(batches):
+        import pandas as pd
+
+        acc: dict = {}
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            for seg, part in pdf.groupby(segment_col, sort=False):
+                state = coefs.get(seg)
+                if state is None:
+                    continue
+                theta, d, h = state
+                X = part[features].to_numpy(dtype=float)
+                y = part[label_col].to_numpy(dtype=float)
+                sums = _partial_sums(kind, X, y, theta, d, h)
+                acc[seg] = sums if seg not in acc else acc[seg] + sums
+        if acc:
+            yield pd.DataFrame({"segment": list(acc), "stats": [v.tolist() for v in acc.values()]})
+
+    return run
 
 
 @dataclass
@@ -186,7 +200,7 @@ def fit_grouped(
     label_col: str = "label",
     tol: float = 1e-13,
     max_passes: int = 300,
-    smoothing: tuple[float, ...] = (2.0, 1e-1, 1e-2, 1e-3, 1e-4, 1e-6),
+    smoothing: tuple[float, ...] = (2.0, 1e-2, 1e-4, 1e-6),
     max_segments: int = MAX_SEGMENTS,
 ) -> dict[str, Fit]:
     """Fit one model of `kind` per segment on `rows` (segment, label, features).
@@ -232,46 +246,39 @@ def fit_grouped(
         if seg not in fits:
             fits[seg] = Fit(seg, kind, "empty", 0, 0)
 
-    coef_schema = T.StructType(
-        [T.StructField(segment_col, T.StringType()), T.StructField("_h", T.DoubleType())]
-        + [T.StructField(f"_t{j}", T.DoubleType()) for j in range(p + 1)]
-        + [T.StructField(f"_d{j}", T.DoubleType()) for j in range(p + 1)]
-    )
-    xs = [F.col(f"_x{j}") for j in range(p)]
-    m = F.col("_t0") + sum((F.col(f"_t{j + 1}") * xs[j] for j in range(p)), F.lit(0.0))
-    md = F.col("_d0") + sum((F.col(f"_d{j + 1}") * xs[j] for j in range(p)), F.lit(0.0))
+    ship_with_tasks(sys.modules[__name__])
     base = rows.select(
-        F.col(segment_col), y.alias("_y"), *[x[j].alias(f"_x{j}") for j in range(p)]
+        F.col(segment_col).cast("string").alias(segment_col),
+        F.col(label_col).cast("double").alias(label_col),
+        *[F.col(c).cast("double").alias(c) for c in features],
     )
-    margins = [F.col(segment_col), F.col("_y"), *xs, m.alias("_m"), md.alias("_md"), F.col("_h")]
-    terms = _row_terms(kind, F.col("_y"), F.col("_m"), F.col("_md"), F.col("_h"))
-    aggs = _aggregates(p, xs)
-
     passes = 0
     while passes < max_passes:
         active = [s for s in states.values() if not s.done]
         if not active:
             break
-        table = spark.createDataFrame(
-            [
-                (s.fit.segment, float(s.h), *map(float, s.theta), *map(float, s.direction))
-                for s in active
-            ],
-            coef_schema,
+        coefs = {s.fit.segment: (s.theta.copy(), s.direction.copy(), float(s.h)) for s in active}
+        partials = base.mapInPandas(
+            _pass_function(kind, p, list(features), label_col, segment_col, coefs),
+            "segment string, stats array<double>",
         )
-        result = (
-            base.join(F.broadcast(table), segment_col)
-            .select(*margins)
-            .select(F.col(segment_col), *xs, *terms)
-            .groupBy(segment_col)
-            .agg(*aggs)
+        # Partials are summed per (segment, position): the load of a segment
+        # that every task saw is spread over all reducers.
+        summed = (
+            partials.select("segment", F.posexplode("stats").alias("pos", "v"))
+            .groupBy("segment", "pos")
+            .agg(F.sum("v").alias("v"))
             .collect()
         )
         passes += 1
-        for row in result:
-            st = states[row[segment_col]]
+        width = 2 + (p + 1) + (p + 1) ** 2 + len(ALPHAS)
+        stats = {}
+        for row in summed:
+            stats.setdefault(row["segment"], np.zeros(width))[row["pos"]] = row["v"]
+        for seg, vec in stats.items():
+            st = states[seg]
             st.fit.passes = passes
-            _advance(st, row, p, tol)
+            _advance(st, vec, p, tol)
     for st in states.values():
         fit = st.fit
         fit.intercept = float(st.theta[0])
@@ -279,10 +286,10 @@ def fit_grouped(
     return fits
 
 
-def _advance(st: _State, row, p: int, tol: float) -> None:
+def _advance(st: _State, stats, p: int, tol: float) -> None:
     """Update one segment's solver state from the sums of one pass."""
     n = st.fit.n_train
-    loss, exact, g_sum, H_sum, ladder = _unpack(row, p)
+    loss, exact, g_sum, H_sum, ladder = _unpack(stats, p)
     if st.searching:
         base = st.theta
         f_ladder = np.array(

@@ -578,3 +578,11 @@ def drivers_by_customer_type(spark: SparkSession, base: str) -> DataFrame:
     rows = _with_profile(spark, base, ["customer_type"])
     kind = F.when(~F.col("has_profile"), F.lit("unknown")).otherwise(F.coalesce("customer_type", F.lit("unknown")))
     return _keyed_study(tag_by(rows, kind))
+
+
+def save_whole_table_model(spark: SparkSession, base: str, model_dir: str) -> str:
+    """Fit the whole-table logistic model and save its coefficients and dictionary under `model_dir`."""
+    result = _study(spark, base, ["all"], models=(LOGISTIC,))
+    write_table(result.coefficients.filter(F.col("model") == LOGISTIC), model_dir, "coefficients")
+    write_table(result.dictionary, model_dir, "dictionary")
+    return model_dir

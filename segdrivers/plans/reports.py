@@ -73,7 +73,7 @@ NINE_SQL = CURRENT_SQL.rstrip().rstrip(")") + r"""), seg AS (
       CASE WHEN class_group = 'Business' THEN 'business' WHEN class_group = 'Economy' THEN 'economy' END,
       band,
       CASE WHEN class_group IS NOT NULL AND band IS NOT NULL
-           THEN band || '_' || lower(class_group) END], x -> x IS NOT NULL)) AS segment
+           THEN band || '_' || lower(class_group) END], lambda x: x IS NOT NULL)) AS segment
   ) s
 )
 """
@@ -502,11 +502,11 @@ ROLLING_SATISFACTION_28D_SQL = CURRENT_SQL + """
 , d AS (SELECT CAST(submitted_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n, sum(label) AS s
         FROM typed GROUP BY 1),
 days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d),
-full AS (SELECT days.day, coalesce(d.n, 0) AS n, coalesce(d.s, 0) AS s FROM days LEFT JOIN d USING (day))
+filled AS (SELECT days.day, coalesce(d.n, 0) AS n, coalesce(d.s, 0) AS s FROM days LEFT JOIN d USING (day))
 SELECT day, n::BIGINT AS n_day,
        sum(n) OVER w::BIGINT AS n_28d, sum(s) OVER w::BIGINT AS n_satisfied_28d,
        CASE WHEN sum(n) OVER w > 0 THEN (sum(s) OVER w)::DOUBLE / sum(n) OVER w END AS rate_28d
-FROM full WINDOW w AS (ORDER BY day ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)
+FROM filled WINDOW w AS (ORDER BY day ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)
 """
 
 

@@ -68,3 +68,17 @@ def materialize(df: DataFrame) -> DataFrame:
 def release(df: DataFrame) -> None:
     """Drop a persisted frame from the cache (checkpoint files stay with the run)."""
     df.unpersist(blocking=False)
+
+
+def ship_with_tasks(module) -> None:
+    """Send `module`'s functions to Python workers by value.
+
+    Functions that run in Python workers (grouped solver passes, streaming
+    state handlers) then need no copy of this package on the executors.
+    """
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass  # already registered

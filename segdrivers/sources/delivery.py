@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,34 +82,47 @@ def committed_dates(spark: SparkSession, target: str) -> list:
     return sorted(r[0] for r in rows)
 
 
-def merge_day(spark: SparkSession, deliveries: DataFrame, target: str, day) -> None:
-    """Merge the deliveries received on `day` (UTC) into the target and record the date."""
-    batch = deliveries.filter(F.to_date("received_at") == F.lit(day))
-    # Within a batch only the latest copy of a sheet can win; keep just that.
-    batch = current_versions(batch).withColumn("batch_day", F.lit(day))
+def merge_days(spark: SparkSession, deliveries: DataFrame, target: str, days: list) -> None:
+    """Merge the deliveries received on `days` (UTC dates) into the target and record them.
+
+    Each date becomes its own partition of the log holding that date's latest
+    copy of every sheet; the dates are recorded as committed only after their
+    data is written, so a stop in between replays them harmlessly.
+    """
+    batch = deliveries.withColumn("batch_day", F.to_date("received_at")).filter(F.col("batch_day").isin(days))
+    # Within a date only the latest copy of a sheet can win; keep just that.
+    w = Window.partitionBy("batch_day", "response_id").orderBy(F.col("received_at").desc())
+    batch = batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     (
         batch.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_day")
         .parquet(_log_path(target))
     )
-    spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(_progress_path(target))
+    spark.createDataFrame([(d,) for d in days], "day date").write.mode("append").parquet(_progress_path(target))
 
 
-def merge_by_day(spark: SparkSession, deliveries: DataFrame, target: str, stop_after: int | None = None) -> int:
+def merge_by_day(
+    spark: SparkSession,
+    deliveries: DataFrame,
+    target: str,
+    stop_after: int | None = None,
+    days_per_job: int = 31,
+) -> int:
     """Merge every received date after the last committed one, in date order.
 
-    `stop_after` merges at most that many dates (to stop and resume later).
-    Returns the number of dates merged in this call.
+    Consecutive pending dates are written `days_per_job` at a time (each still
+    its own batch partition). `stop_after` merges at most that many dates, to
+    stop and resume later. Returns the number of dates merged in this call.
     """
     days = [r[0] for r in deliveries.select(F.to_date("received_at").alias("d")).distinct().collect()]
     done = committed_dates(spark, target)
     last = done[-1] if done else None
-    todo = sorted(d for d in days if last is None or d > last)
+    todo = sorted(d for d in days if d is not None and (last is None or d > last))
     if stop_after is not None:
         todo = todo[:stop_after]
-    for day in todo:
-        merge_day(spark, deliveries, target, day)
+    for i in range(0, len(todo), days_per_job):
+        merge_days(spark, deliveries, target, todo[i : i + days_per_job])
     return len(todo)
 
 

@@ -1,0 +1,68 @@
+import numpy as np
+import pytest
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+
+from segdrivers.operators.solver import LOGISTIC, SVM, fit_grouped
+
+
+def _synthetic(spark, n=1500, seed=1):
+    rnd = np.random.default_rng(seed)
+    rows = []
+    for seg, shift in (("a", 0.0), ("b", 0.7)):
+        x = rnd.integers(0, 6, size=(n, 4)).astype(float)
+        x[:, 3] = 2.0  # a constant feature
+        z = -2.0 + 0.6 * x[:, 0] - 0.4 * x[:, 1] + shift * x[:, 2] + rnd.normal(0, 1.0, n)
+        y = (z > 0).astype(int)
+        rows += [(seg, int(y[i]), *map(float, x[i])) for i in range(n)]
+    return spark.createDataFrame(rows, "segment string, label int, x_0 double, x_1 double, x_2 double, x_3 double")
+
+
+def _mllib(df, seg, est):
+    va = VectorAssembler(inputCols=["x_0", "x_1", "x_2", "x_3"], outputCol="features")
+    return est.fit(va.transform(df.filter(df.segment == seg)))
+
+
+def _hinge_objective(pdf, w, b, reg, std):
+    X = pdf[["x_0", "x_1", "x_2", "x_3"]].to_numpy()
+    t = pdf["label"].to_numpy() * 2 - 1
+    return np.mean(np.maximum(0, 1 - t * (X @ w + b))) + 0.5 * reg * np.sum((w * std) ** 2)
+
+
+def test_logistic_matches_mllib(spark):
+    df = _synthetic(spark).cache()
+    fits = fit_grouped(df, ["x_0", "x_1", "x_2", "x_3"], LOGISTIC, 1e-5, segments=["a", "b", "none"])
+    assert fits["none"].status == "empty"
+    for seg in ("a", "b"):
+        m = _mllib(df, seg, LogisticRegression(maxIter=500, regParam=1e-5, tol=1e-12))
+        f = fits[seg]
+        assert f.status == "ok"
+        assert np.allclose(f.coefficients, m.coefficients.toArray(), atol=1e-6)
+        assert f.intercept == pytest.approx(m.intercept, abs=1e-6)
+        assert f.coefficients[3] == 0.0
+
+
+def test_svm_objective_at_least_as_good_as_mllib(spark):
+    df = _synthetic(spark, n=800, seed=2).cache()
+    fits = fit_grouped(df, ["x_0", "x_1", "x_2", "x_3"], SVM, 1e-4)
+    for seg in ("a", "b"):
+        m = _mllib(df, seg, LinearSVC(maxIter=500, regParam=1e-4, tol=1e-10))
+        pdf = df.filter(df.segment == seg).toPandas()
+        f = fits[seg]
+        ours = _hinge_objective(pdf, f.coefficients, f.intercept, 1e-4, f.std)
+        theirs = _hinge_objective(pdf, m.coefficients.toArray(), m.intercept, 1e-4, f.std)
+        assert ours <= theirs + 1e-6
+        assert f.objective == pytest.approx(ours, abs=1e-9)
+        assert np.allclose(f.coefficients, m.coefficients.toArray(), atol=5e-3, rtol=0.05)
+        assert f.coefficients[3] == 0.0
+
+
+def test_degenerate_segments(spark):
+    rows = [("one", 1, 1.0), ("one", 1, 2.0), ("zero", 0, 1.0), ("zero", 0, 3.0), ("ok", 0, 1.0), ("ok", 1, 2.0), ("ok", 0, 1.5)]
+    df = spark.createDataFrame(rows, "segment string, label int, x_0 double")
+    for kind in (LOGISTIC, SVM):
+        fits = fit_grouped(df, ["x_0"], kind, 1e-4, segments=["one", "zero", "ok", "gone"])
+        assert fits["one"].status == "single_class"
+        assert fits["zero"].status == "single_class"
+        assert fits["gone"].status == "empty"
+        assert fits["ok"].status == "ok"
