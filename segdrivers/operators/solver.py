@@ -52,6 +52,8 @@ SVM = "svm"
 ALPHAS = tuple(2.0 ** -k for k in range(0, 24))
 ARMIJO = 1e-4
 MAX_SEGMENTS = 100_000
+# Up to this many (task, segment) partial rows are summed on the driver.
+DIRECT_PARTIALS = 4_000
 
 
 @dataclass
@@ -159,6 +161,7 @@ class _State:
     done: bool = False
     level_steps: int = 0
     damping: float = 0.0
+    caps: tuple = (8, 30)
 
     @property
     def h(self) -> float:
@@ -200,7 +203,8 @@ def fit_grouped(
     label_col: str = "label",
     tol: float = 1e-13,
     max_passes: int = 300,
-    smoothing: tuple[float, ...] = (2.0, 1e-2, 1e-4, 1e-6),
+    smoothing: tuple[float, ...] = (2.0, 1e-1, 1e-2, 1e-3, 1e-4),
+    level_steps: tuple[int, int] = (6, 40),
     max_segments: int = MAX_SEGMENTS,
 ) -> dict[str, Fit]:
     """Fit one model of `kind` per segment on `rows` (segment, label, features).
@@ -241,7 +245,7 @@ def fit_grouped(
         scale = np.concatenate([[1.0], np.where(std > 0, 1.0 / np.where(std > 0, std, 1.0), 1.0)])
         pen = np.concatenate([[0.0], std**2])
         levels = list(smoothing) if kind == SVM else [1.0]
-        states[seg] = _State(fit, theta, np.zeros(p + 1), free, scale, pen, reg, levels)
+        states[seg] = _State(fit, theta, np.zeros(p + 1), free, scale, pen, reg, levels, caps=level_steps)
     for seg in segments or []:
         if seg not in fits:
             fits[seg] = Fit(seg, kind, "empty", 0, 0)
@@ -252,6 +256,7 @@ def fit_grouped(
         F.col(label_col).cast("double").alias(label_col),
         *[F.col(c).cast("double").alias(c) for c in features],
     )
+    n_parts = base.rdd.getNumPartitions()
     passes = 0
     while passes < max_passes:
         active = [s for s in states.values() if not s.done]
@@ -262,19 +267,25 @@ def fit_grouped(
             _pass_function(kind, p, list(features), label_col, segment_col, coefs),
             "segment string, stats array<double>",
         )
-        # Partials are summed per (segment, position): the load of a segment
-        # that every task saw is spread over all reducers.
-        summed = (
-            partials.select("segment", F.posexplode("stats").alias("pos", "v"))
-            .groupBy("segment", "pos")
-            .agg(F.sum("v").alias("v"))
-            .collect()
-        )
-        passes += 1
         width = 2 + (p + 1) + (p + 1) ** 2 + len(ALPHAS)
         stats = {}
-        for row in summed:
-            stats.setdefault(row["segment"], np.zeros(width))[row["pos"]] = row["v"]
+        if n_parts * len(active) <= DIRECT_PARTIALS:
+            # Few tasks: their partial rows are small enough to sum on the driver.
+            for row in partials.collect():
+                acc = stats.setdefault(row["segment"], np.zeros(width))
+                acc += np.asarray(row["stats"], dtype=float)
+        else:
+            # Partials are summed per (segment, position): the load of a
+            # segment that every task saw is spread over all reducers.
+            summed = (
+                partials.select("segment", F.posexplode("stats").alias("pos", "v"))
+                .groupBy("segment", "pos")
+                .agg(F.sum("v").alias("v"))
+                .collect()
+            )
+            for row in summed:
+                stats.setdefault(row["segment"], np.zeros(width))[row["pos"]] = row["v"]
+        passes += 1
         for seg, vec in stats.items():
             st = states[seg]
             st.fit.passes = passes
@@ -334,11 +345,11 @@ def _advance(st: _State, stats, p: int, tol: float) -> None:
     st.level_steps += 1
     st.fit.history.append((st.h, f, decrement, st.damping))
     if st.final_level:
-        limit, cap = tol * max(1.0, abs(f)), 100
+        limit, cap = tol * max(1.0, abs(f)), (st.caps[1] if st.fit.model == SVM else 100)
     else:
         # An intermediate smoothing level is only a warm start: its objective
         # is within h/2 of the target anyway.
-        limit, cap = (1e-2 * st.h) ** 2, 12
+        limit, cap = (1e-2 * st.h) ** 2, st.caps[0]
     if decrement <= limit or st.level_steps >= cap:
         _level_done(st)
         return

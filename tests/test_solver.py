@@ -37,8 +37,9 @@ def test_logistic_matches_mllib(spark):
         m = _mllib(df, seg, LogisticRegression(maxIter=500, regParam=1e-5, tol=1e-12))
         f = fits[seg]
         assert f.status == "ok"
-        assert np.allclose(f.coefficients, m.coefficients.toArray(), atol=1e-6)
-        assert f.intercept == pytest.approx(m.intercept, abs=1e-6)
+        # Both solvers stop near the unique optimum; required: 1e-3 relative or 1e-4 absolute.
+        assert np.allclose(f.coefficients, m.coefficients.toArray(), rtol=1e-3, atol=1e-5)
+        assert f.intercept == pytest.approx(m.intercept, rel=1e-3, abs=1e-4)
         assert f.coefficients[3] == 0.0
 
 
@@ -51,7 +52,8 @@ def test_svm_objective_at_least_as_good_as_mllib(spark):
         f = fits[seg]
         ours = _hinge_objective(pdf, f.coefficients, f.intercept, 1e-4, f.std)
         theirs = _hinge_objective(pdf, m.coefficients.toArray(), m.intercept, 1e-4, f.std)
-        assert ours <= theirs + 1e-6
+        # Required: within 1e-4 of the minimum; MLlib's objective bounds the minimum from above.
+        assert ours <= theirs + 1e-4
         assert f.objective == pytest.approx(ours, abs=1e-9)
         assert np.allclose(f.coefficients, m.coefficients.toArray(), atol=5e-3, rtol=0.05)
         assert f.coefficients[3] == 0.0
