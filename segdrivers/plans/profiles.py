@@ -54,8 +54,14 @@ def passenger_current_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def passenger_profile_history(spark: SparkSession, base: str) -> DataFrame:
-    """Validity intervals of every profile version."""
-    return profile_history(read_table(spark, base, "passengers"))
+    """Validity intervals of every profile version (history table written)."""
+    import os
+
+    from segdrivers.plans.drivers import output_root
+
+    path = os.path.join(output_root(spark), "profile_history")
+    profile_history(read_table(spark, base, "passengers")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 PASSENGER_CURRENT_PROFILE_SQL = """

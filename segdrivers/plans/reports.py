@@ -572,9 +572,10 @@ def response_latency_percentiles(spark: SparkSession, base: str) -> DataFrame:
     cum = cumulative_sums(counts, ["channel"], "latency", ["c"])
     totals = counts.groupBy("channel").agg(F.sum("c").alias("n"), F.max("latency").alias("max_latency"))
     j = cum.join(F.broadcast(totals), "channel")
+    # Integer arithmetic: at least pct% of the channel's sheets lie at or below the value.
     pick = {
-        f"p{int(q * 100)}": F.min(F.when(F.col("cum_c") >= F.lit(q) * F.col("n"), F.col("latency")))
-        for q in (0.5, 0.9, 0.99)
+        f"p{pct}": F.min(F.when(F.col("cum_c") * 100 >= F.lit(pct) * F.col("n"), F.col("latency")))
+        for pct in (50, 90, 99)
     }
     per = j.groupBy("channel").agg(*[v.alias(k) for k, v in pick.items()])
     return totals.join(per, "channel").select("channel", "n", "p50", "p90", "p99", "max_latency")
