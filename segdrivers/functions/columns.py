@@ -14,6 +14,8 @@ from segdrivers.schema import BUSINESS_CLASS, DISTANCE_CUTOFF, POSITIVE_OUTCOME,
 # Text that is wholly a decimal number: optional sign, digits with an optional
 # fraction, or a bare fraction. Thousands separators and words do not match.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# The same, allowing surrounding white space and capturing the number.
+_PADDED_NUMBER = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -38,10 +40,21 @@ def class_group(c: str | Column = "travel_class") -> Column:
     ).otherwise(F.lit("Economy"))
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate `value` once and apply `body` to it (a one-element transform)."""
+    return F.transform(F.array(value), body)[0]
+
+
 def read_number(c: str | Column) -> Column:
-    """Stripped text read as a decimal number; null unless the whole text is a number."""
-    s = strip_text(c)
-    return F.when(s.rlike(_NUMBER), s.try_cast("double"))
+    """Stripped text read as a decimal number; null unless the whole text is a number.
+
+    One regular-expression match per value: the captured number, or '' when
+    the text is not wholly a number.
+    """
+    return _let(
+        F.regexp_extract(_col(c), _PADDED_NUMBER, 1),
+        lambda t: F.when(t != "", t.try_cast("double")),
+    )
 
 
 def distance(c: str | Column = "flight_distance") -> Column:
@@ -59,8 +72,7 @@ def band(distance_col: str | Column) -> Column:
 
 def rating_value(c: str | Column) -> Column:
     """A rating as an INT when its text is a whole number from 0 to 5 ('4.0' is 4), else null."""
-    x = read_number(c)
-    return F.when((x >= 0) & (x <= 5) & (x == F.floor(x)), x.cast("int"))
+    return _let(read_number(c), lambda x: F.when((x >= 0) & (x <= 5) & (x == F.floor(x)), x.cast("int")))
 
 
 def hash_fraction_below(key: str | Column, salt: str, bound_hex8: str) -> Column:

@@ -115,16 +115,25 @@ def _unpivot_raw(df: DataFrame, keep) -> DataFrame:
 
 
 def _unpivot_numeric(df: DataFrame, keep) -> DataFrame:
-    pairs = F.array(
-        *[F.struct(F.lit(f).alias("feature"), C.rating_value(f).alias("rating")) for f in FEATURES]
-    )
+    """(keep..., feature, rating) with ratings already parsed by `_numeric`."""
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("rating")) for f in FEATURES])
     return df.select(*keep, F.inline(pairs))
 
 
+def _numeric(df: DataFrame, keep) -> DataFrame:
+    """Parse the ratings once, in a projection (shared subexpressions), before any explode."""
+    return df.select(*keep, *[C.rating_value(f).alias(f) for f in FEATURES])
+
+
 def _nine(spark, base) -> DataFrame:
     return tag_nine(current(spark, base))
 
 
+def _nine_numeric(spark, base) -> DataFrame:
+    cur = _numeric(current(spark, base), ["response_id", "label", "class_group", "band"])
+    return tag_nine(cur)
+
+
 RATING_DISTRIBUTION_BY_SEGMENT_SQL = NINE_SQL + """
 SELECT segment, feature, value, count(*)::BIGINT AS n, sum(label)::BIGINT AS n_satisfied
 FROM (UNPIVOT (SELECT segment, label, """ + ", ".join(FEATURES) + """ FROM seg)
@@ -167,7 +176,7 @@ GROUP BY ALL
 
 def satisfaction_by_rating(spark: SparkSession, base: str) -> DataFrame:
     """Satisfaction rate at each cleaned rating point (and unreadable) of each question."""
-    long = _unpivot_numeric(current(spark, base), ["label"])
+    long = _unpivot_numeric(_numeric(current(spark, base), ["label"]), ["label"])
     return long.groupBy("feature", "rating").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n_satisfied")
     ).withColumn("satisfied_rate", F.col("n_satisfied") / F.col("n"))
@@ -185,7 +194,7 @@ GROUP BY ALL
 
 def rating_means_by_outcome(spark: SparkSession, base: str) -> DataFrame:
     """Mean and spread of ratings 1-5 among satisfied and other passengers, per segment."""
-    long = _unpivot_numeric(_nine(spark, base), ["segment", "label"]).filter(F.col("rating").between(1, 5))
+    long = _unpivot_numeric(_nine_numeric(spark, base), ["segment", "label"]).filter(F.col("rating").between(1, 5))
     return long.groupBy("segment", "feature", "label").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("rating").alias("mean_rating"),
@@ -206,7 +215,7 @@ GROUP BY ALL
 
 def rating_outcome_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlation of each rating (1-5) with the label, per segment."""
-    long = _unpivot_numeric(_nine(spark, base), ["segment", "label"]).filter(F.col("rating").between(1, 5))
+    long = _unpivot_numeric(_nine_numeric(spark, base), ["segment", "label"]).filter(F.col("rating").between(1, 5))
     r = F.col("rating").cast("double")
     y = F.col("label").cast("double")
     agg = long.groupBy("segment", "feature").agg(
@@ -238,7 +247,7 @@ def category_scores(spark: SparkSession, base: str) -> DataFrame:
     active = _questions(spark, base).filter(F.col("retired_at").isNull()).select(
         F.col("column_name").alias("feature"), "category"
     )
-    long = _unpivot_numeric(_nine(spark, base), ["segment"]).filter(F.col("rating").between(1, 5))
+    long = _unpivot_numeric(_nine_numeric(spark, base), ["segment"]).filter(F.col("rating").between(1, 5))
     joined = join_dimension(long, active, "feature", "inner")
     return joined.groupBy("segment", "category").agg(
         F.count(F.lit(1)).alias("n_answers"), F.avg("rating").alias("mean_rating")
