@@ -85,8 +85,8 @@ def hash_fraction_below(key: str | Column, salt: str, bound_hex8: str) -> Column
     return F.substring(digest, 1, 8) < F.lit(bound_hex8)
 
 
-# The reference split is randomSplit([0.7, 0.3], seed=10); as a keyed rule the
-# seed becomes the salt and 0.7 * 2**32 = 0xb3333333 the bound.
+# The 70/30 split with seed 10 as a keyed rule: the seed is the salt and
+# 0.7 * 2**32 = 0xb3333333 the bound.
 TRAIN_SALT = "10"
 TRAIN_BOUND = "b3333333"
 # A reproducible tenth of the training rows for quick exploratory fits.

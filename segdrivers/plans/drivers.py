@@ -383,7 +383,7 @@ def study_coefficients(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reported_metrics_swapped(spark: SparkSession, base: str) -> DataFrame:
-    """The study's 19 printed evaluations with precision/recall swapped as originally reported."""
+    """The 19 evaluations in the printed layout: precision/recall swapped, matrix transposed."""
     _, _, metrics, _, _ = driver_study_result(spark, base)
     printed = metrics.filter(~((F.col("segment") == "long_business") & (F.col("model") == LOGISTIC)))
     return printed.select("segment", "model", *M.swapped_report_columns())

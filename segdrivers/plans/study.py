@@ -136,8 +136,8 @@ def run_study(
 ) -> StudyResult:
     """Fit, evaluate and rank both models within every segment of `rows`.
 
-    encoding: 'frequency' (a text's frequency rank in its segment, as the
-    models of the original analysis use) or 'ordinal' (the rating's number).
+    encoding: 'frequency' (a text's frequency rank in its segment, numbered
+    as MLlib's StringIndexer does) or 'ordinal' (the rating's number).
     dictionary_from: 'all' usable rows of a segment, or 'train' rows only; with
     'train', test rows holding an unseen text are counted in n_unseen and not
     scored. train_filter: an extra condition on training rows (sampling).
