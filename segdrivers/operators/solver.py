@@ -347,8 +347,8 @@ def _advance(st: _State, stats, p: int, tol: float) -> None:
     if st.final_level:
         limit, cap = tol * max(1.0, abs(f)), (st.caps[1] if st.fit.model == SVM else 100)
     else:
-        # An intermediate smoothing level is only a warm start: its objective
-        # is within h/2 of the target anyway.
+        # An intermediate smoothing width is only a warm start for the next
+        # one: a few well-converged steps, capped.
         limit, cap = (1e-2 * st.h) ** 2, st.caps[0]
     if decrement <= limit or st.level_steps >= cap:
         _level_done(st)
