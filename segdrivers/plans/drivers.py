@@ -10,6 +10,7 @@ month, loyalty tier, travel purpose, delay band, customer type).
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -346,12 +347,21 @@ def narrow_to_top_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def driver_study_result(spark: SparkSession, base: str):
-    """The ten runs: nine segments plus the whole-table top-five refit."""
-    nine = _study(spark, base)
-    top = [r[0] for r in nine.ranking.filter("segment = 'all' AND model = 'logistic'").orderBy("rank")
+    """The ten runs: nine segments plus the whole-table top-five refit.
+
+    The refit needs only the logistic ranking of segment 'all', so once the
+    logistic models are fitted, the nine SVMs and the refit run as two
+    concurrent Spark jobs streams (each solver pass is short; two streams keep
+    the executors busy).
+    """
+    first = _study(spark, base, models=(LOGISTIC,))
+    top = [r[0] for r in first.ranking.filter("segment = 'all' AND model = 'logistic'").orderBy("rank")
            .select("feature").collect()]
     cur = S.current_rows(_responses(spark, base)).filter(C.all_present(top))
-    refit = _refit(spark, cur, top, "all_top5")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        nine_job = pool.submit(S.add_models, first, (SVM,))
+        refit_job = pool.submit(_refit, spark, cur, top, "all_top5")
+        nine, refit = nine_job.result(), refit_job.result()
     metrics = S.metrics_table(nine).unionByName(
         S.metrics_table(refit).withColumn("top_features", F.lit(None).cast("array<string>"))
     )

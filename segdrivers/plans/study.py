@@ -197,6 +197,29 @@ def run_study(
     )
 
 
+def add_models(result: StudyResult, models, lr_reg: float = LR_REG, svm_reg: float = SVM_REG,
+               k: int = TOP_K, train_filter: Column | None = None) -> StudyResult:
+    """The same study with more model kinds fitted on its (already encoded) training rows."""
+    spark = result.encoded.sparkSession
+    x_cols = [f"x_{j}" for j in range(len(result.features))]
+    train = result.encoded.filter(F.col("is_train"))
+    if train_filter is not None:
+        train = train.filter(train_filter)
+    fits = dict(result.fits)
+    for model in models:
+        reg = lr_reg if model == LOGISTIC else svm_reg
+        got = fit_grouped(train, x_cols, model, reg, segments=result.segments)
+        for seg in result.segments:
+            fits[(seg, model)] = got.get(seg) or Fit(seg, model, "empty", 0, 0)
+    names = sorted({r["slot"]: r["feature"] for r in result.coefficients.select("slot", "feature").collect()}.items())
+    names = [n for _, n in names] or list(result.features)
+    coefficients = _coefficient_frame(spark, list(fits.values()), names)
+    return StudyResult(
+        result.dictionary, coefficients, top_features(coefficients, k), fits,
+        result.encoded, result.test, result.features, result.segments, result.unseen,
+    )
+
+
 def _metrics(result: StudyResult) -> DataFrame:
     spark = result.encoded.sparkSession
     fits = list(result.fits.values())
