@@ -21,6 +21,7 @@ Only per-segment sums and coefficients reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -175,11 +176,16 @@ def run_study(
     if train_filter is not None:
         train = train.filter(train_filter)
     fits: list[Fit] = []
-    for model in models:
+
+    def fit_kind(model):
         reg = lr_reg if model == LOGISTIC else svm_reg
-        got = fit_grouped(train, x_cols, model, reg, segments=segments)
-        for seg in segments:
-            fits.append(got.get(seg) or Fit(seg, model, "empty", 0, 0))
+        return model, fit_grouped(train, x_cols, model, reg, segments=segments)
+
+    # The model kinds are independent: their passes run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=max(1, len(models))) as pool:
+        for model, got in pool.map(fit_kind, models):
+            for seg in segments:
+                fits.append(got.get(seg) or Fit(seg, model, "empty", 0, 0))
     test = encoded.filter(~F.col("is_train"))
     if dictionary_from == "train" and encoding != "ordinal":
         seen = C.all_present(x_cols)
