@@ -282,6 +282,13 @@ def logistic_top_five(spark: SparkSession, base: str) -> list[str]:
     return [r[0] for r in rows]
 
 
+REFIT_METRICS_SCHEMA = (
+    "segment string, model string, features array<string>, status string, n_train bigint, "
+    "n_test bigint, tp bigint, fp bigint, fn bigint, tn bigint, accuracy double, precision double, "
+    "recall double, f1 double, auc_hard double, auc double, top_features array<string>"
+)
+
+
 def _refit(spark, cur_rows: DataFrame, top: list[str], name: str) -> S.StudyResult:
     rows = cur_rows.withColumn("segment", F.lit(name))
     return S.run_study(rows, list(top), segments=[name])
@@ -312,7 +319,7 @@ def drivers_refit_top5_by_segment(spark: SparkSession, base: str) -> DataFrame:
     for r in sorted(ranked, key=lambda r: (r["segment"], r["rank"])):
         tops.setdefault(r["segment"], []).append(r["feature"])
     if not tops:
-        return _refit_metrics(spark, _refit(spark, nine_rows(spark, base).limit(0), FEATURES[:5], "none"), {})
+        return spark.createDataFrame([], REFIT_METRICS_SCHEMA)
     rows = nine_rows(spark, base).filter(F.col("segment").isin(list(tops)))
     slots = []
     for k in range(5):
