@@ -2,14 +2,13 @@
 
 The library never decides where durable scratch data lives: `materialize`
 checkpoints into the folder the cluster names in `spark.checkpoint.dir`
-(shared storage, so a lost executor costs no recomputation). When no folder is
-configured it persists to memory and disk instead, which survives executor
-loss by recomputing from the (deterministic) lineage.
+(shared storage, so a lost executor costs no recomputation).
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,31 +37,30 @@ def build_session(master: str = "local[8]", app: str = "segdrivers", **conf: str
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of this session, if one is configured."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder of this session.
+
+    It is the one the session names in `spark.checkpoint.dir`. Only a local
+    session may leave it unset; it then gets a temporary folder of its own.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not (sc.master or "").startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="segdrivers-checkpoint-"))
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage where the session allows it.
+    """Compute `df` once, write it to the shared checkpoint folder and go on from there.
 
     Used before iterative work (the model fits read their training rows many
-    times) and before steps that must see one fixed physical partitioning.
+    times) and before steps that must see one fixed physical partitioning. A
+    lost executor costs nothing, as the rows are read again from the folder.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def release(df: DataFrame) -> None:
