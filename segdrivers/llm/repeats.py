@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Units (bytes or words) hashed at once; a longer text is hashed in overlapping parts.
+#: Bytes hashed at once, or four times the words; a longer text is hashed in overlapping parts.
 PART = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(5)
@@ -127,17 +127,17 @@ class Part:
 
 
 def parts(texts: list[bytes], words: bool, overlap: int) -> Iterator[Part]:
-    """Texts in parts of about PART units; parts of one text overlap by `overlap` units."""
+    """Texts in parts of bounded size; parts of one text overlap by `overlap` units."""
     held: list = []
-    size = 0
+    size, limit = 0, PART // 4 if words else PART
     for row, text in enumerate(texts):
         units = text.split() if words else text
-        for base in range(0, max(1, len(units) - overlap), PART):
-            piece = units[base : base + PART + overlap]
+        for base in range(0, max(1, len(units) - overlap), limit):
+            piece = units[base : base + limit + overlap]
             if len(piece):
                 held.append((row, base, piece))
                 size += len(piece)
-            if size >= PART:
+            if size >= limit:
                 yield Part(held, words)
                 held, size = [], 0
     if held:

@@ -31,6 +31,8 @@ from segdrivers.llm import repeats
 LENGTH = 50
 SEED_BYTES = 20
 DIVERSE = -1
+#: Suffixes sorted at once, about.
+SUFFIXES = 1 << 16
 
 #: An occurrence of a repeat: where it is, how long, and where the repeat occurs first.
 SPAN = np.dtype([("start", "<i4"), ("length", "<i4"), ("first_doc", "<i8"), ("first_start", "<i4")])
@@ -98,25 +100,40 @@ def _repeats_among(key: np.ndarray, run: list[bytes], doc: np.ndarray, start: np
     new = np.flatnonzero(np.r_[True, k[1:] != k[:-1]][: len(k)])
     size = np.diff(np.r_[new, len(k)])
     some = order[np.repeat(size > 1, size)]  # a run alone with its seed has nothing to share
-    columns: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in range(5)]
-    if len(some):
-        lengths = np.array([len(run[i]) for i in some.tolist()])
-        text = np.frombuffer(b"".join([run[i] for i in some.tolist()]), np.uint8)
-        begin = np.cumsum(lengths) - lengths
-        n = lengths - least + 1  # suffixes long enough
-        of = np.repeat(np.arange(len(some)), n)
-        inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        at, rest = begin[of] + inside, lengths[of] - inside
-        before = np.where(inside > 0, text[at - 1].astype(np.int64), DIVERSE)
-        order, common = _sorted_suffixes(text, at, rest, int(lengths.max()))
-        of, inside = some[of[order]], inside[order]
-        d, s = doc[of], start[of] + inside
-        for length, a, b in maximal_intervals(common, before[order], least):
-            low = min(range(a, b + 1), key=lambda i: (d[i], s[i]))
-            group = slice(a, b + 1)
-            for column, values in zip(columns, (of[group], inside[group], *(np.full(b + 1 - a, x) for x in (length, d[low], s[low])))):
-                column.append(values)
-    return pd.DataFrame(dict(zip(("run", "offset", "length", "first_doc", "first_start"), map(np.concatenate, columns))))
+    found = [pd.DataFrame({c: np.empty(0, np.int64) for c in ("run", "offset", "length", "first_doc", "first_start")})]
+    # runs of different seeds share no window, so each suffix array has all runs of some seeds
+    ends = np.cumsum(size[size > 1])
+    suffixes = np.cumsum([len(run[i]) - least + 1 for i in some.tolist()])
+    done = 0
+    while done < len(some):
+        upto = np.searchsorted(suffixes, (suffixes[done - 1] if done else 0) + SUFFIXES)
+        upto = int(ends[min(np.searchsorted(ends, max(upto, done + 1)), len(ends) - 1)])
+        found.append(_scanned(some[done:upto], run, doc, start, least))
+        done = upto
+    return pd.concat(found, ignore_index=True)
+
+
+def _scanned(some: np.ndarray, run: list[bytes], doc: np.ndarray, start: np.ndarray, least: int) -> pd.DataFrame:
+    """Sorts the suffixes of some runs and reports their maximal repeats."""
+    lengths = np.array([len(run[i]) for i in some.tolist()])
+    text = np.frombuffer(b"".join([run[i] for i in some.tolist()]), np.uint8)
+    begin = np.cumsum(lengths) - lengths
+    n = lengths - least + 1  # suffixes long enough
+    of = np.repeat(np.arange(len(some)), n)
+    inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    at, rest = begin[of] + inside, lengths[of] - inside
+    before = np.where(inside > 0, text[at - 1].astype(np.int64), DIVERSE)
+    order, common = _sorted_suffixes(text, at, rest, int(lengths.max()))
+    of, inside = some[of[order]], inside[order]
+    d, s = doc[of], start[of] + inside
+    intervals = np.array(maximal_intervals(common, before[order], least), np.int64).reshape(-1, 3)
+    count = intervals[:, 2] - intervals[:, 1] + 1
+    group = np.repeat(np.arange(len(count)), count)
+    place = np.arange(len(group)) - np.repeat(np.cumsum(count) - count, count) + intervals[group, 1]
+    by = np.lexsort((s[place], d[place], group))
+    first = place[by][np.cumsum(count) - count]
+    return pd.DataFrame({
+        "run": of[place], "offset": inside[place], "length": intervals[group, 0], "first_doc": d[first][group], "first_start": s[first][group]})
 
 
 def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYTES) -> DataFrame:
