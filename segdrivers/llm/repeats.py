@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: Bytes hashed at once, or four times the words; a longer text is hashed in overlapping parts.
 PART = 1 << 19
+#: Characters of text that a task turns into entries at once.
+SLICE = 8_000_000
 BASE = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(5)
 BYTE = _rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + _rng.integers(0, 2, 256, dtype=np.uint64)
@@ -148,6 +150,17 @@ def encoded(texts: pd.Series) -> list[bytes]:
     return [(t or "").encode("utf-8", "replace") for t in texts]
 
 
+def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller batches, so that what a task holds beside them stays small."""
+    for batch in batches:
+        size = batch["text"].str.len().fillna(0).cumsum().to_numpy()
+        number = (size // SLICE).astype(np.int64)
+        edges = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(batch)]
+        for a, b in zip(edges, edges[1:]):
+            if b > a:
+                yield batch.iloc[a:b].reset_index(drop=True)
+
+
 def unpack(marks) -> np.ndarray:
     """Positions from the `marks` of a document; none if it has none."""
     return np.frombuffer(b"".join(marks), "<u4").astype(np.int64) if marks is not None else np.empty(0, np.int64)
@@ -222,7 +235,7 @@ def ask(texts: DataFrame, propose: Callable, answer: Answer, exact: bool = False
     packed = "bucket int, known boolean, key binary, flag binary, pos binary, doc binary, n binary"
 
     def questions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             batch = batch[batch["doc_id"].notna()].reset_index(drop=True)
             ids = batch["doc_id"].to_numpy(np.int64)
             key, row, pos, flag = propose(batch)

@@ -6,8 +6,8 @@ documents have the same seed, so their runs meet in one bucket. Each bucket
 sorts the suffixes of its runs, computes the common prefix of neighbours and
 scans them with a stack for the intervals of the common-prefix tree. An
 interval whose occurrences continue differently to the left is a maximal
-repeat, and is reported with all of its occurrences; the others are part of a
-longer one that starts further left.
+repeat, and is reported with all of its occurrences, unless a longer one tells
+of them already; the others are part of a longer one that starts further left.
 
 Equal runs are one run with its first document from the start, in each task and
 again in each bucket, so thousands of copies sort no more than one.
@@ -127,13 +127,22 @@ def _scanned(some: np.ndarray, run: list[bytes], doc: np.ndarray, start: np.ndar
     of, inside = some[of[order]], inside[order]
     d, s = doc[of], start[of] + inside
     intervals = np.array(maximal_intervals(common, before[order], least), np.int64).reshape(-1, 3)
-    count = intervals[:, 2] - intervals[:, 1] + 1
-    group = np.repeat(np.arange(len(count)), count)
-    place = np.arange(len(group)) - np.repeat(np.cumsum(count) - count, count) + intervals[group, 1]
-    by = np.lexsort((s[place], d[place], group))
-    first = place[by][np.cumsum(count) - count]
-    return pd.DataFrame({
-        "run": of[place], "offset": inside[place], "length": intervals[group, 0], "first_doc": d[first][group], "first_start": s[first][group]})
+    told, earlier, found = np.zeros(len(of), bool), np.zeros(len(of), bool), []
+    # longest first: intervals of one length do not overlap, and what lies in a longer one is told there
+    for length in np.unique(intervals[:, 0])[::-1]:
+        level = intervals[intervals[:, 0] == length]
+        count = level[:, 2] - level[:, 1] + 1
+        edge = np.cumsum(count) - count
+        group = np.repeat(np.arange(len(count)), count)
+        place = np.arange(len(group)) - edge[group] + level[group, 1]
+        first = place[np.lexsort((s[place], d[place], group))][edge][group]
+        again = d[first] < d[place]
+        new = ~told[place] | (again & ~earlier[place])
+        told[place], earlier[place] = True, earlier[place] | again
+        place, first = place[new], first[new]
+        found.append(pd.DataFrame({
+            "run": of[place], "offset": inside[place], "length": length, "first_doc": d[first], "first_start": s[first]}))
+    return pd.concat(found, ignore_index=True) if found else pd.DataFrame(columns=["run", "offset", "length", "first_doc", "first_start"], dtype=np.int64)
 
 
 def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYTES) -> DataFrame:
@@ -152,7 +161,7 @@ def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYT
         return h[chosen], chosen - width + 1 + first, last - first + least
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in repeats.slices(batches):
             marks = [repeats.unpack(m) for m in batch["marks"]]
             some = [i for i, m in enumerate(marks) if len(m)]
             if not some:
