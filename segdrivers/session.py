@@ -80,3 +80,17 @@ def ship_with_tasks(module) -> None:
         cloudpickle.register_pickle_by_value(module)
     except ValueError:
         pass  # already registered
+
+
+def small_batches(df: DataFrame, records: int = 2000, size: int = 16 << 20) -> DataFrame:
+    """Hand `df` to Python in batches fit for long texts, unless the session sets its own.
+
+    By default a batch has 10,000 rows whatever their size, which for documents
+    is tens of megabytes in each of several buffers per task.
+    """
+    spark = df.sparkSession
+    for key, value in (("maxRecordsPerBatch", records), ("maxBytesPerBatch", size)):
+        name = f"spark.sql.execution.arrow.{key}"
+        if spark.sparkContext.getConf().get(name) is None:
+            spark.conf.set(name, str(value))
+    return df
