@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segdrivers.llm.repeats import hashes, sliding
+from segdrivers.session import small_batches
 
 WINDOW = 32
 #: Neighbouring windows among which the rarest is picked, and picks that make a feature.
@@ -137,7 +138,7 @@ def entropy_ranks(docs: DataFrame) -> np.ndarray:
         some = np.flatnonzero(total)
         yield pd.DataFrame({"entropy": some, "n": total[some]})
 
-    found = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(count, "entropy long, n long")
+    found = small_batches(docs).select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(count, "entropy long, n long")
     n = np.zeros(ENTROPIES + 1, np.int64)
     for entropy, times in found.groupBy("entropy").agg(F.sum("n")).collect():  # at most ENTROPIES + 1 rows
         n[entropy] = times

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segdrivers.llm import repeats
+from segdrivers.session import small_batches
 
 PASSAGE_WORDS = 64
 FIT_DOCUMENTS = 4000
@@ -140,7 +141,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -
             spread = [x[a:b][:: max(1, (b - a) // 64)].ravel() for a, b in zip(edge, edge[1:])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"].astype(float), "passages": spread})
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).drop("_id").mapInPandas(bag, bags).collect()
+    rows = small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).drop("_id").mapInPandas(bag, bags).collect()
     rows = sorted(rows, key=lambda r: (r[0], r[1], r[2]))
     passages = [np.array(r[2]).reshape(-1, MEASURES) for r in rows]
     row = np.repeat(np.arange(len(rows)), [len(p) for p in passages])
@@ -155,4 +156,4 @@ def score(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
         for texts in batches:
             yield pd.Series(forward(*measure(repeats.encoded(texts)), model)["score"] if len(texts) else [], dtype=float)
 
-    return docs.select("doc_id", rate(F.coalesce("text", F.lit(""))).alias("score"))
+    return small_batches(docs).select("doc_id", rate(F.coalesce("text", F.lit(""))).alias("score"))

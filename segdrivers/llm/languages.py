@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segdrivers.llm import repeats
+from segdrivers.session import small_batches
 
 UNKNOWN = "und"
 #: Documents that the model is fitted on, and words taken of each, from a seeded place on.
@@ -183,7 +184,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             best = np.array(labels, object)[share.argmax(axis=1)]
             yield pd.DataFrame({"lang_pred": np.where(lettered, best, UNKNOWN), "score": np.where(lettered, share.max(axis=1), 0.0)})
 
-    return docs.withColumn("_found", predict(F.coalesce("text", F.lit("")))).select(
+    return small_batches(docs).withColumn("_found", predict(F.coalesce("text", F.lit("")))).select(
         *[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")], "_found.lang_pred", "_found.score")
 
 

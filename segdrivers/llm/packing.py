@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segdrivers.llm.tokens import encoder, read_vocabulary
-from segdrivers.session import materialize
+from segdrivers.session import materialize, small_batches
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
@@ -56,7 +56,7 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, en
             out = pd.DataFrame(found, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield out.astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, PIECE)
+    return small_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, PIECE)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,10 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segdrivers.session import small_batches
+
 #: Bytes hashed at once, or four times the words; a longer text is hashed in overlapping parts.
-PART = 1 << 19
+PART = 1 << 18
 #: Characters of text that a task turns into entries at once.
-SLICE = 8_000_000
+SLICE = 6_000_000
 BASE = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(5)
 BYTE = _rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + _rng.integers(0, 2, 256, dtype=np.uint64)
@@ -270,7 +272,7 @@ def ask(texts: DataFrame, propose: Callable, answer: Answer, exact: bool = False
         ids, marks = split_by_document(doc[found], pos[found])
         return pd.DataFrame({"doc_id": ids, "marks": marks})
 
-    met = texts.mapInPandas(questions, packed).groupBy("bucket").applyInPandas(answers, "doc_id long, marks binary")
+    met = small_batches(texts).mapInPandas(questions, packed).groupBy("bucket").applyInPandas(answers, "doc_id long, marks binary")
     return gathered(met, "marks")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segdrivers.llm.components import connected_components
-from segdrivers.session import materialize
+from segdrivers.session import materialize, small_batches
 
 SHINGLE_WORDS = 3
 DISTANCE = 2
@@ -63,7 +63,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
         for texts in batches:
             yield pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", simhash(F.coalesce("text", F.lit(""))).alias("fp"))
+    return small_batches(docs).select("doc_id", simhash(F.coalesce("text", F.lit(""))).alias("fp"))
 
 
 def budgets(distance: int) -> list[int]:
