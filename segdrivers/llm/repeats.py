@@ -165,7 +165,7 @@ def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def unpack(marks) -> np.ndarray:
     """Positions from the `marks` of a document; none if it has none."""
-    return np.frombuffer(b"".join(marks), "<u4").astype(np.int64) if marks is not None else np.empty(0, np.int64)
+    return np.frombuffer(marks, "<u4").astype(np.int64) if marks is not None else np.empty(0, np.int64)
 
 
 def by_key(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -226,7 +226,7 @@ def split_by_document(doc: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, li
 
 
 def ask(texts: DataFrame, propose: Callable, answer: Answer, exact: bool = False) -> DataFrame:
-    """(doc_id, marks) of the positions that `answer` finds among what `propose` makes of each batch.
+    """(_id, marks): the positions that `answer` finds among what `propose` makes of each batch.
 
     `propose` takes a batch (doc_id, text and, if there, marks) and returns
     arrays: key, row in the batch, position and flag. Keys keep 32 bits within
@@ -269,16 +269,35 @@ def ask(texts: DataFrame, propose: Callable, answer: Answer, exact: bool = False
         key = column("key", kind)
         flag = [np.unpackbits(np.frombuffer(f, np.uint8), count=len(k) // kind.itemsize) for f, k in zip(rows["flag"], rows["key"])]
         found[~known] = answer(key, doc[~known], np.concatenate(flag))[0]
-        ids, marks = split_by_document(doc[found], pos[found])
-        return pd.DataFrame({"doc_id": ids, "marks": marks})
+        return sent_home(doc[found], pos[found], buckets)
 
-    met = small_batches(texts).mapInPandas(questions, packed).groupBy("bucket").applyInPandas(answers, "doc_id long, marks binary")
-    return gathered(met, "marks")
+    met = small_batches(texts).mapInPandas(questions, packed).groupBy("bucket").applyInPandas(answers, HOME)
+    return gathered(met, "marks", np.dtype("<u4"))
 
 
-def gathered(found: DataFrame, column: str) -> DataFrame:
-    """What several buckets found for a document, in one row."""
-    return found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(column).alias(column))
+def sent_home(doc: np.ndarray, rows: np.ndarray, homes: int) -> pd.DataFrame:
+    """What was found, packed in one row for each group of documents that it goes back to."""
+    home = ((doc.astype(np.uint64) * np.uint64(BASE)) >> np.uint64(32)).astype(np.int64) % homes
+    order = np.lexsort((doc, home))
+    home, doc, data = home[order], doc[order].astype("<i8").tobytes(), rows[order].tobytes()
+    edges = np.flatnonzero(np.r_[True, home[1:] != home[:-1], True]) if len(home) else np.zeros(1, np.int64)
+    width = rows.dtype.itemsize
+    found = [(int(home[a]), doc[8 * a : 8 * b], data[width * a : width * b]) for a, b in zip(edges.tolist(), edges[1:].tolist())]
+    return pd.DataFrame(found, columns=["home", "docs", "data"])
+
+
+HOME = "home int, docs binary, data binary"
+
+
+def gathered(found: DataFrame, column: str, kind: np.dtype) -> DataFrame:
+    """(_id, `column`): all that was found for a document, packed in one value."""
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        doc, data = np.frombuffer(b"".join(rows["docs"]), "<i8"), np.frombuffer(b"".join(rows["data"]), kind)
+        ids, packed = split_by_document(doc, data)
+        return pd.DataFrame({"_id": ids, column: packed})
+
+    return found.groupBy("home").applyInPandas(join, f"_id long, {column} binary")
 
 
 def marked(texts: DataFrame, marks: DataFrame) -> DataFrame:

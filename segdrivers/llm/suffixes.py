@@ -149,7 +149,7 @@ def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYT
     """(_id, spans): every occurrence of every maximal repeat, packed as SPAN."""
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = least - seed + 1
-    packed = "bucket int, key binary, doc binary, start binary, size binary, runs binary, doc_id long, spans binary"
+    packed = "bucket int, key binary, doc binary, start binary, size binary, runs binary, spans binary"
 
     def runs(part: repeats.Part, marks: list[np.ndarray]):
         """Windows whose least seed is marked, joined to runs: (seed's hash, place, length)."""
@@ -179,9 +179,7 @@ def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYT
             _, first = _equal_runs(run, doc, start)
             again = np.flatnonzero(doc[first] != doc)
             found = _spans(again, first[again], size[again], doc, start)
-            out = [
-                (int(d % buckets), *[None] * 5, int(d), s) for d, s in zip(*repeats.split_by_document(doc[again], found))
-            ]
+            out = [(int(ids.sum() % buckets), b"", doc[again].astype("<i8").tobytes(), b"", b"", b"", found.tobytes())]
             asks = np.flatnonzero(doc[first] == doc)
             bucket = ((key[asks] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             asks = asks[np.argsort(bucket, kind="stable")]
@@ -189,12 +187,11 @@ def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYT
             for b in np.flatnonzero(np.diff(edges)).tolist():
                 at = asks[edges[b] : edges[b + 1]]
                 out.append((b, key[at].tobytes(), doc[at].astype("<i8").tobytes(), start[at].astype("<u4").tobytes(),
-                            size[at].tobytes(), b"".join([run[i] for i in at.tolist()]), None, None))
-            frame = pd.DataFrame(out, columns=["bucket", "key", "doc", "start", "size", "runs", "doc_id", "spans"])
-            yield frame.astype({"doc_id": "Int64"})
+                            size[at].tobytes(), b"".join([run[i] for i in at.tolist()]), None))
+            yield pd.DataFrame(out, columns=["bucket", "key", "doc", "start", "size", "runs", "spans"])
 
     def scan(rows: pd.DataFrame) -> pd.DataFrame:
-        settled = rows.loc[rows["spans"].notna(), ["doc_id", "spans"]]
+        settled = rows[rows["spans"].notna()]
         rows = rows[rows["spans"].isna()]
         column = lambda name, of: np.frombuffer(b"".join(rows[name]), of)
         key, doc, start, size = column("key", "<u8"), column("doc", "<i8"), column("start", "<u4").astype(np.int64), column("size", "<u2")
@@ -212,18 +209,19 @@ def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYT
         spans["start"] = shared["start"] + shared["offset"]
         for name in ("length", "first_doc", "first_start"):
             spans[name] = shared[name]
-        ids, data = repeats.split_by_document(np.concatenate([doc[again], docs]), np.concatenate([found, spans]))
-        return pd.concat([settled, pd.DataFrame({"doc_id": ids, "spans": data})], ignore_index=True)
+        before = np.frombuffer(b"".join(settled["doc"]), "<i8"), np.frombuffer(b"".join(settled["spans"]), SPAN)
+        return repeats.sent_home(
+            np.concatenate([before[0], doc[again], docs]), np.concatenate([before[1], found, spans]), buckets)
 
-    met = texts.mapInPandas(spread, packed).groupBy("bucket").applyInPandas(scan, "doc_id long, spans binary")
-    return repeats.gathered(met, "spans")
+    met = texts.mapInPandas(spread, packed).groupBy("bucket").applyInPandas(scan, repeats.HOME)
+    return repeats.gathered(met, "spans", SPAN)
 
 
-def removed_spans(doc_id: int, spans: list[bytes] | None) -> list[tuple[int, int]]:
+def removed_spans(doc_id: int, spans: bytes | None) -> list[tuple[int, int]]:
     """Byte ranges of a document that an earlier one has, joined where they touch."""
     if spans is None:
         return []
-    found = np.frombuffer(b"".join(spans), SPAN)
+    found = np.frombuffer(spans, SPAN)
     found = np.sort(found[found["first_doc"] < doc_id], order="start")
     out: list[list[int]] = []
     for a, n in zip(found["start"].tolist(), found["length"].tolist()):
