@@ -19,7 +19,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from segdrivers.session import small_batches
 
@@ -208,6 +207,11 @@ def in_earlier(key: np.ndarray, doc: np.ndarray, flag: np.ndarray) -> tuple[np.n
     return found, ~found
 
 
+def bucket_of(key: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket by the middle bits: seeds have the least hashes around, so their first bits are mostly 0."""
+    return ((key >> np.uint64(20)) & np.uint64(0xFFFFFFFF)).astype(np.int64) % buckets
+
+
 def _pack(bucket: int, known: bool, key: np.ndarray, flag: np.ndarray, doc: np.ndarray, pos: np.ndarray) -> tuple:
     new = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]][: len(doc)])
     counts = np.diff(np.r_[new, len(doc)])
@@ -251,7 +255,7 @@ def ask(texts: DataFrame, propose: Callable, answer: Answer, exact: bool = False
                 at = at[np.argsort(doc[at], kind="stable")]
                 out.append(_pack(int(ids.sum() % buckets), True, np.empty(0, kind), flag[:0], doc[at], pos[at]))
             asks = np.flatnonzero(~known | speaks)
-            bucket = ((key[asks] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            bucket = bucket_of(key[asks], buckets)
             asks = asks[np.lexsort((doc[asks], bucket))]
             bucket = np.sort(bucket)
             edges = np.searchsorted(bucket, np.arange(buckets + 1))

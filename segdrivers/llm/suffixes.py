@@ -181,7 +181,7 @@ def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYT
             found = _spans(again, first[again], size[again], doc, start)
             out = [(int(ids.sum() % buckets), b"", doc[again].astype("<i8").tobytes(), b"", b"", b"", found.tobytes())]
             asks = np.flatnonzero(doc[first] == doc)
-            bucket = ((key[asks] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            bucket = repeats.bucket_of(key[asks], buckets)
             asks = asks[np.argsort(bucket, kind="stable")]
             edges = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
             for b in np.flatnonzero(np.diff(edges)).tolist():
