@@ -9,11 +9,12 @@ A key that very many documents share costs little: a task settles on its own
 what its documents can tell each other, and asks once for all of them. So a
 bucket gets at most a few entries per key from each batch of documents.
 
-Entries travel in packed arrays, about 12 bytes each.
+Entries travel in packed arrays, under 10 bytes each.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -213,10 +214,19 @@ def bucket_of(key: np.ndarray, buckets: int) -> np.ndarray:
     return ((key >> np.uint64(20)) & np.uint64(0xFFFFFFFF)).astype(np.int64) % buckets
 
 
+def packed_steps(pos: np.ndarray) -> bytes:
+    """Positions as compressed differences; most are small, as entries are in the order of the text."""
+    return zlib.compress(np.diff(pos.astype("<u4"), prepend=np.uint32(0)).tobytes(), 1)
+
+
+def unpacked_steps(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(packed), "<u4"), dtype=np.uint32)
+
+
 def _pack(bucket: int, known: bool, key: np.ndarray, flag: np.ndarray, doc: np.ndarray, pos: np.ndarray) -> tuple:
     new = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]][: len(doc)])
     counts = np.diff(np.r_[new, len(doc)])
-    return (bucket, known, key.tobytes(), np.packbits(flag).tobytes(), pos.astype("<u4").tobytes(),
+    return (bucket, known, key.tobytes(), np.packbits(flag).tobytes(), packed_steps(pos),
             doc[new].astype("<i8").tobytes(), counts.astype("<u4").tobytes())
 
 
@@ -267,9 +277,10 @@ def ask(texts: DataFrame, propose: Callable, answer: Answer, exact: bool = False
 
     def answers(rows: pd.DataFrame) -> pd.DataFrame:
         column = lambda name, of: np.frombuffer(b"".join(rows[name]), of)
-        pos, n = column("pos", "<u4"), column("n", "<u4")
+        places, n = [unpacked_steps(p) for p in rows["pos"]], column("n", "<u4")
+        pos = np.concatenate(places)
         doc = np.repeat(column("doc", "<i8"), n)
-        known = np.repeat(rows["known"].to_numpy(bool), [len(p) // 4 for p in rows["pos"]])
+        known = np.repeat(rows["known"].to_numpy(bool), [len(p) for p in places])
         found = known.copy()
         key = column("key", kind)
         flag = [np.unpackbits(np.frombuffer(f, np.uint8), count=len(k) // kind.itemsize) for f, k in zip(rows["flag"], rows["key"])]

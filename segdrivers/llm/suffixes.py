@@ -19,6 +19,7 @@ with them. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -187,7 +188,7 @@ def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYT
             for b in np.flatnonzero(np.diff(edges)).tolist():
                 at = asks[edges[b] : edges[b + 1]]
                 out.append((b, key[at].tobytes(), doc[at].astype("<i8").tobytes(), start[at].astype("<u4").tobytes(),
-                            size[at].tobytes(), b"".join([run[i] for i in at.tolist()]), None))
+                            size[at].tobytes(), zlib.compress(b"".join([run[i] for i in at.tolist()]), 1), None))
             yield pd.DataFrame(out, columns=["bucket", "key", "doc", "start", "size", "runs", "spans"])
 
     def scan(rows: pd.DataFrame) -> pd.DataFrame:
@@ -195,7 +196,7 @@ def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYT
         rows = rows[rows["spans"].isna()]
         column = lambda name, of: np.frombuffer(b"".join(rows[name]), of)
         key, doc, start, size = column("key", "<u8"), column("doc", "<i8"), column("start", "<u4").astype(np.int64), column("size", "<u2")
-        text, ends = b"".join(rows["runs"]), np.cumsum(size, dtype=np.int64).tolist()
+        text, ends = b"".join(map(zlib.decompress, rows["runs"])), np.cumsum(size, dtype=np.int64).tolist()
         run = [text[a:b] for a, b in zip([0, *ends], ends)]
         different, first = _equal_runs(run, doc, start)
         again = np.flatnonzero(doc[first] != doc)
