@@ -298,7 +298,7 @@ def sent_home(doc: np.ndarray, rows: np.ndarray, homes: int) -> pd.DataFrame:
     home, doc, data = home[order], doc[order].astype("<i8").tobytes(), rows[order].tobytes()
     edges = np.flatnonzero(np.r_[True, home[1:] != home[:-1], True]) if len(home) else np.zeros(1, np.int64)
     width = rows.dtype.itemsize
-    found = [(int(home[a]), doc[8 * a : 8 * b], data[width * a : width * b]) for a, b in zip(edges.tolist(), edges[1:].tolist())]
+    found = [(int(home[a]), zlib.compress(doc[8 * a : 8 * b], 1), zlib.compress(data[width * a : width * b], 1)) for a, b in zip(edges.tolist(), edges[1:].tolist())]
     return pd.DataFrame(found, columns=["home", "docs", "data"])
 
 
@@ -309,7 +309,7 @@ def gathered(found: DataFrame, column: str, kind: np.dtype) -> DataFrame:
     """(_id, `column`): all that was found for a document, packed in one value."""
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        doc, data = np.frombuffer(b"".join(rows["docs"]), "<i8"), np.frombuffer(b"".join(rows["data"]), kind)
+        doc, data = (np.frombuffer(b"".join(map(zlib.decompress, rows[c])), k) for c, k in (("docs", "<i8"), ("data", kind)))
         ids, packed = split_by_document(doc, data)
         return pd.DataFrame({"_id": ids, column: packed})
 

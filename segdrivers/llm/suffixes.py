@@ -180,7 +180,8 @@ def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYT
             _, first = _equal_runs(run, doc, start)
             again = np.flatnonzero(doc[first] != doc)
             found = _spans(again, first[again], size[again], doc, start)
-            out = [(int(ids.sum() % buckets), b"", doc[again].astype("<i8").tobytes(), b"", b"", b"", found.tobytes())]
+            settled = (zlib.compress(x.tobytes(), 1) for x in (doc[again].astype("<i8"), found))
+            out = [(int(ids.sum() % buckets), b"", next(settled), b"", b"", b"", next(settled))]
             asks = np.flatnonzero(doc[first] == doc)
             bucket = repeats.bucket_of(key[asks], buckets)
             asks = asks[np.argsort(bucket, kind="stable")]
@@ -210,7 +211,7 @@ def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYT
         spans["start"] = shared["start"] + shared["offset"]
         for name in ("length", "first_doc", "first_start"):
             spans[name] = shared[name]
-        before = np.frombuffer(b"".join(settled["doc"]), "<i8"), np.frombuffer(b"".join(settled["spans"]), SPAN)
+        before = [np.frombuffer(b"".join(map(zlib.decompress, settled[c])), k) for c, k in (("doc", "<i8"), ("spans", SPAN))]
         return repeats.sent_home(
             np.concatenate([before[0], doc[again], docs]), np.concatenate([before[1], found, spans]), buckets)
 
