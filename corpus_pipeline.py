@@ -28,7 +28,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the strings of 50 bytes or more that an earlier one has."""
-    return suffixes.drop_repeated_strings(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    # without the column that changes, all steps read the same columns, and Spark shuffles the texts once
+    left = suffixes.drop_repeated_strings(docs.drop("n_chars"))
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
