@@ -125,7 +125,8 @@ def nine_segments(class_col: str | Column = "class_group", band_col: str | Colum
 
 def month_start(ts: str | Column) -> Column:
     """First day of the UTC month of a timestamp, as a DATE."""
-    return F.trunc(F.to_date(_col(ts)), "month")
+    in_utc = F.to_utc_timestamp(_col(ts), F.current_timezone())  # dates are cut in the session's time zone
+    return F.trunc(F.to_date(in_utc), "month")
 
 
 def or_unknown(c: str | Column) -> Column:

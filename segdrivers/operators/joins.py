@@ -61,7 +61,8 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join on `key` (plus an optional extra condition) with hot keys spread over salts."""
     hot = hot_keys(fact, key, hot_share)
-    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    # null keys match nothing, so they may go anywhere
+    is_hot = F.col(key).isNull() | (F.col(key).isin(hot) if hot else F.lit(False))
     f = fact.withColumn(
         "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(id_col)), F.lit(salts))).otherwise(F.lit(0)).cast("long")
     )

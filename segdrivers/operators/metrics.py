@@ -116,7 +116,7 @@ def exact_auc(scored: DataFrame, keys=("segment", "model")) -> DataFrame:
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),
     )
-    return pairs.select(*keys, _div(F.col("_wins"), F.col("_p") * F.col("_n")).alias("auc"))
+    return pairs.select(*keys, _div(F.col("_wins"), F.col("_p").cast("double") * F.col("_n")).alias("auc"))
 
 
 def roc_points(scored: DataFrame, keys=("segment", "model")) -> DataFrame:
@@ -166,7 +166,7 @@ def binned_auc(scored: DataFrame, keys=("segment", "model"), bins: int = 100_000
         F.sum("neg").alias("_n"),
         F.sum(F.col("pos") * (F.col("_neg_below") + F.col("neg") * 0.5)).alias("_wins"),
         (F.sum("pos") + F.sum("neg")).alias("n_test"),
-    ).select(*keys, "n_test", _div(F.col("_wins"), F.col("_p") * F.col("_n")).alias("approx_auc"))
+    ).select(*keys, "n_test", _div(F.col("_wins"), F.col("_p").cast("double") * F.col("_n")).alias("approx_auc"))
 
 
 __all__ = [

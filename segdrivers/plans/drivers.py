@@ -553,7 +553,7 @@ def delay_band(arrival_delay: Column, cancelled: Column, matched: Column) -> Col
 def drivers_by_origin(spark: SparkSession, base: str) -> DataFrame:
     """The study per departure airport of the flown flight."""
     cur = _typed_current(spark, base, ["flight_id"])
-    rows = join_dimension(cur, _flights(spark, base, ["origin"]), "flight_id", "inner")
+    rows = join_dimension(cur, _flights(spark, base, ["origin"]), "flight_id", "inner", salt_key="flight_id")
     return _keyed_study(tag_by(rows, F.col("origin")))
 
 

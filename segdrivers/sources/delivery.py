@@ -57,7 +57,9 @@ def write_survey_csv(df: DataFrame, path: str) -> None:
             for c in RAW_RESPONSE_COLUMNS
         ]
     )
-    out.write.mode("overwrite").options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}).csv(path)
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}
+    as_it_is = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}  # the writer trims by default
+    out.write.mode("overwrite").options(**options | as_it_is).csv(path)
 
 
 # ---------------------------------------------------------------- keyed merge by day

@@ -66,3 +66,18 @@ def test_sample_rule(spark):
     want = sum(hashlib.md5(f"sample:{i}".encode()).hexdigest()[:8] < "1999999a" for i in range(1, 5001))
     assert got == want
     assert F  # functions module importable alongside
+
+
+def test_months_are_utc_in_any_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from segdrivers.functions.columns import month_start
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    moments = spark.createDataFrame([(1772323199,), (1772323200,)], "s long").select(F.timestamp_seconds("s").alias("t"))
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [str(r[0]) for r in moments.select(month_start("t")).collect()] == ["2026-02-01", "2026-03-01"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

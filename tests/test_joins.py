@@ -36,3 +36,13 @@ def test_as_of_join_picks_version_valid_at_event(spark):
         "response_id long, passenger_id long, submitted_at timestamp")
     got = {r["response_id"]: r["loyalty_tier"] for r in as_of_join(events, hist, "passenger_id", "submitted_at").collect()}
     assert got == {10: "blue", 11: "gold", 12: None, 13: None}
+
+
+def test_null_keys_are_spread_and_match_nothing(spark):
+    from segdrivers.operators.joins import salted_join
+
+    fact = spark.range(1000).selectExpr("id as response_id", "if(id % 3 = 0, null, id % 5) as k")
+    dim = spark.createDataFrame([(i, f"d{i}") for i in range(4)], "k long, name string")
+    plain = fact.join(dim, "k", "left").select("response_id", "name")
+    found = salted_join(fact, dim, "k", "response_id").select("response_id", "name")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.collect()))

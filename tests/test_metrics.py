@@ -83,3 +83,12 @@ def test_cumulative_sums_match_running_totals(spark):
     total = {g: sum(c for gg, _, c in rows if gg == g) for g in ("x", "y", "z")}
     for r in down:
         assert r["cum_c"] == total[r["g"]] - want[(r["g"], r["v"])] + r["c"]
+
+
+def test_roc_area_of_billions_of_rows(spark, monkeypatch):
+    from segdrivers.operators import metrics
+
+    counted = spark.createDataFrame(
+        [("all", "lr", -1.0, 0, 5_000_000_000), ("all", "lr", 1.0, 5_000_000_000, 0)], "segment string, model string, margin double, pos long, neg long")
+    monkeypatch.setattr(metrics, "margin_counts", lambda scored, keys: counted)
+    assert metrics.exact_auc(counted).first()["auc"] == 1.0

@@ -78,3 +78,12 @@ def test_write_by_month_replaces_only_present_months(spark, scratch_dir):
     delivery.write_by_month(later, path)
     months = {r["month"]: r["count"] for r in spark.read.parquet(path).groupBy("month").count().collect()}
     assert months == {"2026-03": 2, "2026-04": 1}
+
+
+def test_csv_keeps_white_space_around_text(spark, tiny, scratch_dir):
+    from segdrivers.sources.delivery import read_survey_csv, write_survey_csv
+
+    sheets = spark.read.parquet(f"{tiny}/survey_responses.parquet")
+    write_survey_csv(sheets, f"{scratch_dir}/csv")
+    padded = "satisfaction <> trim(satisfaction)"
+    assert read_survey_csv(spark, f"{scratch_dir}/csv").filter(padded).count() == sheets.filter(padded).count() > 0
