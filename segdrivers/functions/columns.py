@@ -123,10 +123,19 @@ def nine_segments(class_col: str | Column = "class_group", band_col: str | Colum
     return F.array_compact(F.array(F.lit("all"), klass, b, cell))
 
 
+def in_utc(ts: str | Column) -> Column:
+    """A timestamp moved so that dates, months and hours taken from it are those of UTC in any session."""
+    return F.to_utc_timestamp(_col(ts), F.current_timezone())
+
+
 def month_start(ts: str | Column) -> Column:
     """First day of the UTC month of a timestamp, as a DATE."""
-    in_utc = F.to_utc_timestamp(_col(ts), F.current_timezone())  # dates are cut in the session's time zone
-    return F.trunc(F.to_date(in_utc), "month")
+    return F.trunc(F.to_date(in_utc(ts)), "month")
+
+
+def month_text(ts: str | Column) -> Column:
+    """The UTC month of a timestamp as 'YYYY-MM'."""
+    return F.date_format(in_utc(ts), "yyyy-MM")
 
 
 def or_unknown(c: str | Column) -> Column:

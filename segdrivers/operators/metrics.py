@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segdrivers.operators.prefix import cumulative_sums
-from segdrivers.operators.solver import Fit
-from segdrivers.session import release
+from segdrivers.operators.fits import Fit
+from segdrivers.session import store
 
 MODELS_BROADCAST_LIMIT = 200_000
 
@@ -56,16 +56,16 @@ def score(rows: DataFrame, models: DataFrame, p: int, n_models: int, x_prefix: s
     )
 
 
-def confusion_counts(scored: DataFrame, keys=("segment", "model")) -> DataFrame:
-    """tp, fp, fn, tn and n_test per key from scored rows (label 0/1, prediction 0/1)."""
-    y = F.col("label").cast("double")
-    yhat = F.col("prediction")
-    return scored.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.count_if((y == 1) & (yhat == 1)).alias("tp"),
-        F.count_if((y == 0) & (yhat == 1)).alias("fp"),
-        F.count_if((y == 1) & (yhat == 0)).alias("fn"),
-        F.count_if((y == 0) & (yhat == 0)).alias("tn"),
+def confusion_counts(counts: DataFrame, keys=("segment", "model")) -> DataFrame:
+    """tp, fp, fn and tn per key, from the counts per margin; a positive margin predicts 1."""
+    yes = F.col("margin") > 0
+
+    def total(count, where):
+        return F.sum(F.when(where, F.col(count)).otherwise(0))
+
+    return counts.groupBy(*keys).agg(
+        total("pos", yes).alias("tp"), total("neg", yes).alias("fp"),
+        total("pos", ~yes).alias("fn"), total("neg", ~yes).alias("tn"),
     )
 
 
@@ -106,10 +106,9 @@ def margin_counts(scored: DataFrame, keys=("segment", "model")) -> DataFrame:
     )
 
 
-def exact_auc(scored: DataFrame, keys=("segment", "model")) -> DataFrame:
-    """ROC area: chance a random positive outscores a random negative, ties half."""
+def exact_auc(counts: DataFrame, keys=("segment", "model")) -> DataFrame:
+    """ROC area from the counts per margin: chance that a random positive outscores a random negative, ties half."""
     keys = list(keys)
-    counts = margin_counts(scored, keys)
     cum = cumulative_sums(counts, keys, "margin", ["neg"])
     pairs = cum.groupBy(*keys).agg(
         F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") * 0.5)).alias("_wins"),
@@ -122,7 +121,7 @@ def exact_auc(scored: DataFrame, keys=("segment", "model")) -> DataFrame:
 def roc_points(scored: DataFrame, keys=("segment", "model")) -> DataFrame:
     """One ROC point per distinct margin m: tpr, fpr of the rule margin >= m; plus (null, 0, 0)."""
     keys = list(keys)
-    counts = margin_counts(scored, keys)
+    counts = store(margin_counts(scored, keys))
     cum = cumulative_sums(counts, keys, "margin", ["pos", "neg"], descending=True)
     totals = counts.groupBy(*keys).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     pts = cum.join(F.broadcast(totals), keys).select(
@@ -178,5 +177,4 @@ __all__ = [
     "exact_auc",
     "roc_points",
     "binned_auc",
-    "release",
 ]

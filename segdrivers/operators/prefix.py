@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segdrivers.session import materialize, release
+from segdrivers.session import materialize
 
 ROWS_PER_PARTITION = 2_000_000
 OFFSETS_BROADCAST_LIMIT = 1_000_000
@@ -29,7 +29,7 @@ def cumulative_sums(
     order_col: str,
     sum_cols: list[str],
     descending: bool = False,
-    rows_per_partition: int = ROWS_PER_PARTITION,
+    rows_per_partition: int | None = None,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add `cum_<c>`: the sum of c over rows of the same group up to and including this row.
@@ -38,7 +38,7 @@ def cumulative_sums(
     value; the order is then total within a group.
     """
     n = df.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
+    parts = max(1, math.ceil(n / (rows_per_partition or ROWS_PER_PARTITION)))
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     ranged = materialize(
         df.repartitionByRange(parts, *[F.col(g) for g in group_cols], order).withColumn(
@@ -63,7 +63,3 @@ def cumulative_sums(
         *[(F.sum(c).over(within) + F.col(f"_off_{c}")).alias(f"{prefix}{c}") for c in sum_cols],
     )
     return out
-
-
-def cleanup(df: DataFrame) -> None:
-    release(df)

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from segdrivers.functions import columns as C
 from segdrivers.operators import dictionary as D
 from segdrivers.operators import metrics as M
+from segdrivers.operators.fits import LOGISTIC, SVM
 from segdrivers.operators.joins import join_dimension
 from segdrivers.operators.ranking import top_features
 from segdrivers.operators.segments import tag_by, tag_nine
-from segdrivers.operators.solver import LOGISTIC, SVM
 from segdrivers.plans import study as S
 from segdrivers.plans.profiles import with_profile_at_submission
 from segdrivers.schema import NINE_SEGMENTS, RATING_COLUMNS
-from segdrivers.session import checkpoint_dir
+from segdrivers.session import store
 from segdrivers.sources.current import current_versions, with_typed
 from segdrivers.sources.tables import read_table
 
@@ -57,8 +57,9 @@ def _responses(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "survey_responses")
 
 
-def nine_rows(spark: SparkSession, base: str, segments=NINE_SEGMENTS) -> DataFrame:
-    rows = S.nine_segment_rows(_responses(spark, base))
+def nine_rows(spark: SparkSession, base: str, segments=NINE_SEGMENTS, current: DataFrame | None = None) -> DataFrame:
+    """Current sheets (`current`, if the caller has them) once per segment of `segments` they belong to."""
+    rows = tag_nine(S.current_rows(_responses(spark, base)) if current is None else current)
     if list(segments) != list(NINE_SEGMENTS):
         rows = rows.filter(F.col("segment").isin(list(segments)))
     return rows
@@ -203,8 +204,9 @@ def encoded_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- studies
 
 
-def _study(spark, base, segments=NINE_SEGMENTS, **kw) -> S.StudyResult:
-    return S.run_study(nine_rows(spark, base, segments), FEATURES, segments=list(segments), **kw)
+def _study(spark, base, segments=NINE_SEGMENTS, current: DataFrame | None = None, **kw) -> S.StudyResult:
+    current = store(S.current_rows(_responses(spark, base))) if current is None else current
+    return S.run_study(nine_rows(spark, base, segments, current), FEATURES, segments=list(segments), **kw)
 
 
 def _coefficients_of(result: S.StudyResult, model: str) -> DataFrame:
@@ -275,6 +277,62 @@ def sampled_driver_study(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- refits
 
 
+def svm_objective_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """The value of its objective that each segment's SVM reached, beside the best value without any rating."""
+    result = _study(spark, base, models=(SVM,))
+    fits = [f for f in result.fits.values() if f.status == "ok"]
+    penalties = spark.createDataFrame(
+        [(f.segment, S.SVM_REG / 2 * float(((f.coefficients * f.std) ** 2).sum())) for f in fits],
+        "segment string, penalty double",
+    )
+    models = M.models_frame(spark, fits, len(FEATURES))
+    scored = M.score(result.encoded.filter("is_train"), models, len(FEATURES), len(fits))
+    positive = F.avg("label")
+    return (
+        scored.join(F.broadcast(penalties), "segment")
+        .groupBy("segment")
+        .agg(
+            F.count(F.lit(1)).alias("n_train"),
+            (F.avg(F.greatest(F.lit(0.0), 1 - (2 * F.col("label") - 1) * F.col("margin"))) + F.first("penalty")).alias("objective"),
+            (2 * F.least(positive, 1 - positive)).alias("constant_objective"),
+        )
+    )
+
+
+def improvement_impact(spark: SparkSession, base: str) -> DataFrame:
+    """How many more passengers each segment's model expects to satisfy if one service were rated a point higher."""
+    result = _study(spark, base, encoding="ordinal", models=(LOGISTIC,))
+    fits = [f for f in result.fits.values() if f.status == "ok"]
+    weights = spark.createDataFrame(
+        [(f.segment, float(f.intercept), [float(c) for c in f.coefficients]) for f in fits],
+        "segment string, intercept double, w array<double>",
+    )
+    x = [F.col(f"x_{j}") for j in range(len(FEATURES))]
+    margin = sum((F.col("w")[j] * x[j] for j in range(len(x))), F.col("intercept"))
+    rows = result.encoded.join(F.broadcast(weights), "segment").withColumn("margin", margin)
+
+    def probability(m: Column) -> Column:
+        return 1 / (1 + F.exp(-m))
+
+    raised = [x[j].between(1, 4) for j in range(len(x))]
+    sums = rows.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(probability(F.col("margin"))).alias("mean_probability"),
+        F.array(*[
+            F.struct(
+                F.lit(f).alias("feature"),
+                F.count_if(raised[j]).alias("n_raised"),
+                F.avg(probability(F.col("margin") + F.when(raised[j], F.col("w")[j]).otherwise(0.0))).alias("raised_probability"),
+            )
+            for j, f in enumerate(FEATURES)
+        ]).alias("per_feature"),
+    )
+    return sums.select("segment", "n_rows", "mean_probability", F.inline("per_feature")).select(
+        "segment", "feature", "n_rows", "n_raised", "mean_probability", "raised_probability",
+        (F.col("n_rows") * (F.col("raised_probability") - F.col("mean_probability"))).alias("extra_satisfied"),
+    )
+
+
 def logistic_top_five(spark: SparkSession, base: str) -> list[str]:
     """The whole-table logistic top five, in rank order."""
     result = _study(spark, base, ["all"], models=(LOGISTIC,))
@@ -313,14 +371,15 @@ def drivers_refit_top5(spark: SparkSession, base: str) -> DataFrame:
 
 def drivers_refit_top5_by_segment(spark: SparkSession, base: str) -> DataFrame:
     """Each segment's own logistic top five, refitted within the segment."""
-    first = _study(spark, base, models=(LOGISTIC,))
+    current = store(S.current_rows(_responses(spark, base)))
+    first = _study(spark, base, current=current, models=(LOGISTIC,))
     ranked = first.ranking.select("segment", "rank", "feature").collect()
     tops: dict[str, list[str]] = {}
     for r in sorted(ranked, key=lambda r: (r["segment"], r["rank"])):
         tops.setdefault(r["segment"], []).append(r["feature"])
     if not tops:
         return spark.createDataFrame([], REFIT_METRICS_SCHEMA)
-    rows = nine_rows(spark, base).filter(F.col("segment").isin(list(tops)))
+    rows = nine_rows(spark, base, list(tops), current)
     slots = []
     for k in range(5):
         expr = None
@@ -357,14 +416,13 @@ def driver_study_result(spark: SparkSession, base: str):
     """The ten runs: nine segments plus the whole-table top-five refit.
 
     The refit needs only the logistic ranking of segment 'all', so once the
-    logistic models are fitted, the nine SVMs and the refit run as two
-    concurrent Spark jobs streams (each solver pass is short; two streams keep
-    the executors busy).
+    logistic models are fitted, the nine SVMs and the refit run side by side.
     """
-    first = _study(spark, base, models=(LOGISTIC,))
+    current = store(S.current_rows(_responses(spark, base)))
+    first = _study(spark, base, current=current, models=(LOGISTIC,))
     top = [r[0] for r in first.ranking.filter("segment = 'all' AND model = 'logistic'").orderBy("rank")
            .select("feature").collect()]
-    cur = S.current_rows(_responses(spark, base)).filter(C.all_present(top))
+    cur = current.filter(C.all_present(top))
     with ThreadPoolExecutor(max_workers=2) as pool:
         nine_job = pool.submit(S.add_models, first, (SVM,))
         refit_job = pool.submit(_refit, spark, cur, top, "all_top5")
@@ -530,6 +588,7 @@ def _typed_current(spark, base, extra=()) -> DataFrame:
 
 
 def _keyed_study(rows: DataFrame) -> DataFrame:
+    rows = store(rows.select("segment", "response_id", "label", "is_train", *FEATURES))
     return S.metrics_table(S.run_study(rows, FEATURES))
 
 
@@ -560,7 +619,16 @@ def drivers_by_origin(spark: SparkSession, base: str) -> DataFrame:
 def drivers_by_month(spark: SparkSession, base: str) -> DataFrame:
     """The study per UTC submission month."""
     cur = _typed_current(spark, base, ["submitted_at"])
-    return _keyed_study(tag_by(cur, F.date_format("submitted_at", "yyyy-MM")))
+    return _keyed_study(tag_by(cur, C.month_text("submitted_at")))
+
+
+def segment_model_metrics_by_month_and_class(spark: SparkSession, base: str) -> DataFrame:
+    """The study per UTC submission month within each class group."""
+    cur = _typed_current(spark, base, ["submitted_at"])
+    pair = F.concat_ws(" ", C.month_text("submitted_at"), F.lower("class_group"))
+    found = _keyed_study(tag_by(cur.filter("class_group IS NOT NULL AND submitted_at IS NOT NULL"), pair))
+    parts = F.split("segment", " ")
+    return found.select(parts[0].alias("month"), parts[1].alias("class_group"), *found.columns[1:])
 
 
 def drivers_by_travel_purpose(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,11 @@ def load_typed_responses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def incremental_response_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Merge deliveries one received date at a time into a keyed response table; returns its rows."""
-    target = os.path.join(output_root(spark), "response_merge")
+    """Merge deliveries one received date at a time into a keyed response table; returns its rows.
+
+    Every input folder has a target table of its own.
+    """
+    target = os.path.join(output_root(spark), "response_merge", hashlib.sha256(base.encode()).hexdigest()[:16])
     delivery.merge_by_day(spark, read_table(spark, base, "survey_responses"), target)
     return delivery.merged_table(spark, target)
 

@@ -522,7 +522,7 @@ FROM filled WINDOW w AS (ORDER BY day ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)
 def rolling_satisfaction_28d(spark: SparkSession, base: str) -> DataFrame:
     """Daily trailing 28-day satisfaction rate, every calendar day included."""
     cur = current(spark, base, ["submitted_at", "label"])
-    daily = cur.groupBy(F.to_date("submitted_at").alias("day")).agg(
+    daily = cur.groupBy(F.to_date(C.in_utc("submitted_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("s")
     )
     # One row per calendar day: the windows below run over days, not sheets.
@@ -559,7 +559,7 @@ def late_arrival_share_by_day(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, "survey_responses").select("response_id", "submitted_at", "received_at")
     )
     late = F.col("received_at") > F.col("submitted_at") + F.expr("INTERVAL 24 HOURS")
-    return first.groupBy(F.to_date("submitted_at").alias("day")).agg(
+    return first.groupBy(F.to_date(C.in_utc("submitted_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_responses"), F.count_if(late).alias("n_late")
     ).withColumn("late_share", F.col("n_late") / F.col("n_responses"))
 
@@ -699,7 +699,7 @@ FROM tp GROUP BY ALL
 def satisfaction_by_age_band(spark: SparkSession, base: str) -> DataFrame:
     """Satisfaction by age band at submission (profile valid then) and class group."""
     rows = _at_submission(spark, base, ["birth_year"])
-    age = F.year("submitted_at") - F.col("birth_year")
+    age = F.year(C.in_utc("submitted_at")) - F.col("birth_year")
     band = (
         F.when(~F.col("has_profile") | F.col("birth_year").isNull(), F.lit("unknown"))
         .when((age < 0) | (age > 110), F.lit("unknown"))

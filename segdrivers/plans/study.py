@@ -8,12 +8,12 @@ columns. `run_study` then
    encoding);
 2. learns each segment's frequency dictionaries in one grouped count and
    encodes every row by a broadcast lookup (size checked);
-3. materialises the narrow encoded rows (segment, id, label, split, x_0..);
-4. fits the logistic regression and the linear SVM of every segment together
-   (`operators.solver`), one aggregation per pass;
+3. stores the narrow encoded rows (segment, id, label, split, x_0..) by segment;
+4. fits the logistic regression and the linear SVM of every segment
+   (`operators.fits`), several at a time;
 5. scores the test rows of all segments in one pass against a broadcast
-   table of coefficients and derives confusion counts, rates and the exact
-   ROC area per (segment, model);
+   table of coefficients, counts them per distinct margin, and derives the
+   confusion counts, rates and the exact ROC area per (segment, model);
 6. ranks features by |coefficient| per (segment, model).
 
 Only per-segment sums and coefficients reach the driver.
@@ -21,7 +21,6 @@ Only per-segment sums and coefficients reach the driver.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +30,10 @@ from pyspark.sql import types as T
 from segdrivers.functions import columns as C
 from segdrivers.operators import dictionary as D
 from segdrivers.operators import metrics as M
+from segdrivers.operators.fits import LOGISTIC, SVM, Fit, by_segment, fit_models
 from segdrivers.operators.ranking import top_feature_arrays, top_features
-from segdrivers.operators.solver import LOGISTIC, SVM, Fit, fit_grouped
 from segdrivers.schema import NINE_SEGMENTS, RATING_COLUMNS
-from segdrivers.session import materialize, release
+from segdrivers.session import store
 from segdrivers.sources.current import current_versions, with_typed
 
 LR_REG = 1e-5
@@ -93,13 +92,6 @@ def current_rows(responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
     )
 
 
-def nine_segment_rows(responses: DataFrame) -> DataFrame:
-    """Current versions tagged with the nine segments."""
-    from segdrivers.operators.segments import tag_nine
-
-    return tag_nine(current_rows(responses))
-
-
 def _coefficient_frame(spark: SparkSession, fits: list[Fit], feature_names) -> DataFrame:
     """(segment, model, slot, feature, coefficient, intercept) of fitted models.
 
@@ -166,26 +158,16 @@ def run_study(
             "segment", "response_id", "label", "is_train", *features
         )
         source = usable if dictionary_from == "all" else usable.filter("is_train")
-        dictionary = materialize(D.fit_dictionaries(source, features))
+        dictionary = store(D.fit_dictionaries(source, features))
         n_entries = D.check_dictionary(dictionary)
         encoded = D.encode(usable, dictionary, features, n_entries=n_entries).drop(*features)
-    encoded = materialize(encoded)
+    encoded = by_segment(encoded)
 
     x_cols = [f"x_{j}" for j in range(p)]
     train = encoded.filter(F.col("is_train"))
     if train_filter is not None:
         train = train.filter(train_filter)
-    fits: list[Fit] = []
-
-    def fit_kind(model):
-        reg = lr_reg if model == LOGISTIC else svm_reg
-        return model, fit_grouped(train, x_cols, model, reg, segments=segments)
-
-    # The model kinds are independent: their passes run as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=max(1, len(models))) as pool:
-        for model, got in pool.map(fit_kind, models):
-            for seg in segments:
-                fits.append(got.get(seg) or Fit(seg, model, "empty", 0, 0))
+    fits = fit_models(train, x_cols, {m: lr_reg if m == LOGISTIC else svm_reg for m in models}, segments)
     test = encoded.filter(~F.col("is_train"))
     if dictionary_from == "train" and encoding != "ordinal":
         seen = C.all_present(x_cols)
@@ -194,10 +176,10 @@ def run_study(
     else:
         unseen = None
 
-    coefficients = _coefficient_frame(spark, fits, names)
+    coefficients = _coefficient_frame(spark, list(fits.values()), names)
     ranking = top_features(coefficients, k)
     return StudyResult(
-        dictionary, coefficients, ranking, {(f.segment, f.model): f for f in fits},
+        dictionary, coefficients, ranking, fits,
         encoded, test, list(names) if not isinstance(names, dict) else list(features),
         list(segments), unseen,
     )
@@ -211,12 +193,8 @@ def add_models(result: StudyResult, models, lr_reg: float = LR_REG, svm_reg: flo
     train = result.encoded.filter(F.col("is_train"))
     if train_filter is not None:
         train = train.filter(train_filter)
-    fits = dict(result.fits)
-    for model in models:
-        reg = lr_reg if model == LOGISTIC else svm_reg
-        got = fit_grouped(train, x_cols, model, reg, segments=result.segments)
-        for seg in result.segments:
-            fits[(seg, model)] = got.get(seg) or Fit(seg, model, "empty", 0, 0)
+    regs = {m: lr_reg if m == LOGISTIC else svm_reg for m in models}
+    fits = result.fits | fit_models(train, x_cols, regs, result.segments)
     names = sorted({r["slot"]: r["feature"] for r in result.coefficients.select("slot", "feature").collect()}.items())
     names = [n for _, n in names] or list(result.features)
     coefficients = _coefficient_frame(spark, list(fits.values()), names)
@@ -229,16 +207,16 @@ def add_models(result: StudyResult, models, lr_reg: float = LR_REG, svm_reg: flo
 def _metrics(result: StudyResult) -> DataFrame:
     spark = result.encoded.sparkSession
     fits = list(result.fits.values())
-    scored = result.scored
-    counts = M.confusion_counts(scored)
-    auc = M.exact_auc(scored)
+    margins = store(M.margin_counts(result.scored))
+    counts = M.confusion_counts(margins)
+    auc = M.exact_auc(margins)
     n_test = result.test.groupBy("segment").agg(F.count(F.lit(1)).alias("n_test"))
     status = _status_frame(spark, fits)
     tops = top_feature_arrays(result.ranking)
     ok = F.col("status") == "ok"
     base = (
         status.join(n_test, "segment", "left")
-        .join(counts.drop("n_test"), ["segment", "model"], "left")
+        .join(counts, ["segment", "model"], "left")
         .join(auc, ["segment", "model"], "left")
         .join(tops, ["segment", "model"], "left")
     )
@@ -272,13 +250,3 @@ METRIC_COLUMNS = [
 def metrics_table(result: StudyResult) -> DataFrame:
     """The metrics in the published column order."""
     return result.metrics.select(*METRIC_COLUMNS)
-
-
-def release_study(result: StudyResult) -> None:
-    release(result.encoded)
-    if result.dictionary is not None:
-        release(result.dictionary)
-
-
-def nine_segment_study(responses: DataFrame, **kw) -> StudyResult:
-    return run_study(nine_segment_rows(responses), segments=list(NINE_SEGMENTS), **kw)

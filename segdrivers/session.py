@@ -8,6 +8,7 @@ checkpoints into the folder the cluster names in `spark.checkpoint.dir`
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,24 +56,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, write it to the shared checkpoint folder and go on from there.
 
-    Used before iterative work (the model fits read their training rows many
-    times) and before steps that must see one fixed physical partitioning. A
-    lost executor costs nothing, as the rows are read again from the folder.
+    Used before steps that must see one fixed physical partitioning. A lost executor costs nothing, as the rows are read again from the folder.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def release(df: DataFrame) -> None:
-    """Drop a persisted frame from the cache (checkpoint files stay with the run)."""
-    df.unpersist(blocking=False)
+def store(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write `df` as a Parquet table in the shared checkpoint folder and return that table.
+
+    Later steps then read only the columns they need and, with `partition_by`, only
+    the folders they ask for; rows of one value are shared out over several files if
+    they are many.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    if partition_by:
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ship_with_tasks(module) -> None:
     """Send `module`'s functions to Python workers by value.
 
-    Functions that run in Python workers (grouped solver passes, streaming
-    state handlers) then need no copy of this package on the executors.
+    Functions that run in Python workers (streaming state handlers) then need no copy of this package on the executors.
     """
     from pyspark import cloudpickle
 

@@ -7,8 +7,9 @@
 * `merge_by_day`: merges deliveries one UTC received date at a time into a
   response table keyed by response_id. Each merged date is written as its own
   partition of a delivery log (overwriting that partition, so a replay is
-  harmless) and recorded in a progress table only after its data is written;
-  a restart resumes after the last recorded date. The table's current content
+  harmless) and recorded in a progress table only after its data is written.
+  A restart merges the dates that are not recorded, and those whose deliveries
+  have changed since, such as late files. The table's current content
   is the greatest received_at per response_id over the log (merge on read),
   which `merged_table` returns.
 * `write_by_month`: publishes current sheets partitioned by submission month,
@@ -20,10 +21,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segdrivers.functions import columns as C
 from segdrivers.schema import RAW_RESPONSE_COLUMNS, SURVEY_CSV, SURVEY_RESPONSES
 from segdrivers.sources.current import current_versions
 
@@ -73,25 +76,32 @@ def _progress_path(target: str) -> str:
     return os.path.join(target, "progress")
 
 
-def committed_dates(spark: SparkSession, target: str) -> list:
-    """Dates already merged into the target, in order."""
+def _per_day(deliveries: DataFrame) -> DataFrame:
+    """(day, content) of every UTC received date; `content` changes when rows are added or taken away."""
+    row = F.xxhash64("response_id", "received_at").cast("decimal(38,0)")
+    content = F.concat_ws(":", F.count(F.lit(1)), F.sum(row))
+    return deliveries.groupBy(F.to_date(C.in_utc("received_at")).alias("day")).agg(content.alias("content"))
+
+
+def committed_dates(spark: SparkSession, target: str) -> dict:
+    """What each merged date held when it was merged last, by date."""
     try:
-        rows = spark.read.parquet(_progress_path(target)).select("day").distinct().collect()
-    except Exception as exc:  # no progress table yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
+        progress = spark.read.schema("day date, content string, at timestamp").parquet(_progress_path(target))
+        return {r["day"]: r["content"] for r in progress.groupBy("day").agg(F.max_by("content", "at").alias("content")).collect()}
+    except AnalysisException as error:  # no progress table yet
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return {}
         raise
-    return sorted(r[0] for r in rows)
 
 
-def merge_days(spark: SparkSession, deliveries: DataFrame, target: str, days: list) -> None:
-    """Merge the deliveries received on `days` (UTC dates) into the target and record them.
+def merge_days(spark: SparkSession, deliveries: DataFrame, target: str, days: dict) -> None:
+    """Merge the deliveries received on `days` (UTC date -> content) into the target and record them.
 
     Each date becomes its own partition of the log holding that date's latest
     copy of every sheet; the dates are recorded as committed only after their
     data is written, so a stop in between replays them harmlessly.
     """
-    batch = deliveries.withColumn("batch_day", F.to_date("received_at")).filter(F.col("batch_day").isin(days))
+    batch = deliveries.withColumn("batch_day", F.to_date(C.in_utc("received_at"))).filter(F.col("batch_day").isin(list(days)))
     # Within a date only the latest copy of a sheet can win; keep just that.
     w = Window.partitionBy("batch_day", "response_id").orderBy(F.col("received_at").desc())
     batch = batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
@@ -101,7 +111,8 @@ def merge_days(spark: SparkSession, deliveries: DataFrame, target: str, days: li
         .partitionBy("batch_day")
         .parquet(_log_path(target))
     )
-    spark.createDataFrame([(d,) for d in days], "day date").write.mode("append").parquet(_progress_path(target))
+    recorded = spark.createDataFrame(list(days.items()), "day date, content string").withColumn("at", F.current_timestamp())
+    recorded.write.mode("append").parquet(_progress_path(target))
 
 
 def merge_by_day(
@@ -111,20 +122,17 @@ def merge_by_day(
     stop_after: int | None = None,
     days_per_job: int = 31,
 ) -> int:
-    """Merge every received date after the last committed one, in date order.
+    """Merge every received date that is new or has changed, in date order.
 
     Consecutive pending dates are written `days_per_job` at a time (each still
     its own batch partition). `stop_after` merges at most that many dates, to
     stop and resume later. Returns the number of dates merged in this call.
     """
-    days = [r[0] for r in deliveries.select(F.to_date("received_at").alias("d")).distinct().collect()]
     done = committed_dates(spark, target)
-    last = done[-1] if done else None
-    todo = sorted(d for d in days if d is not None and (last is None or d > last))
-    if stop_after is not None:
-        todo = todo[:stop_after]
+    found = _per_day(deliveries.filter("received_at IS NOT NULL")).collect()
+    todo = sorted((r["day"], r["content"]) for r in found if done.get(r["day"]) != r["content"])[:stop_after]
     for i in range(0, len(todo), days_per_job):
-        merge_days(spark, deliveries, target, todo[i : i + days_per_job])
+        merge_days(spark, deliveries, target, dict(todo[i : i + days_per_job]))
     return len(todo)
 
 
@@ -144,7 +152,7 @@ def write_by_month(current: DataFrame, path: str) -> DataFrame:
     Returns (month, n_rows, n_satisfied) read back from the written partitions.
     """
     spark = current.sparkSession
-    out = current.withColumn("month", F.date_format("submitted_at", "yyyy-MM"))
+    out = current.withColumn("month", C.month_text("submitted_at"))
     months = [r[0] for r in out.select("month").distinct().collect()]
     (
         out.write.mode("overwrite")

@@ -53,7 +53,7 @@ def test_exact_auc_roc_and_binned_against_brute_force(spark, monkeypatch):
             y = 1 if rnd.random() < 1 / (1 + 2.718 ** (-2 * m)) else 0
             rows.append((seg, "logistic", i, m, y))
     df = spark.createDataFrame(rows, "segment string, model string, response_id long, margin double, label int")
-    got = {r["segment"]: r["auc"] for r in M.exact_auc(df).collect()}
+    got = {r["segment"]: r["auc"] for r in M.exact_auc(M.margin_counts(df)).collect()}
     for seg in ("a", "b"):
         want = _brute_auc([(m, y) for s, _, _, m, y in rows if s == seg])
         assert got[seg] == pytest.approx(want, abs=1e-12)
@@ -85,10 +85,9 @@ def test_cumulative_sums_match_running_totals(spark):
         assert r["cum_c"] == total[r["g"]] - want[(r["g"], r["v"])] + r["c"]
 
 
-def test_roc_area_of_billions_of_rows(spark, monkeypatch):
+def test_roc_area_of_billions_of_rows(spark):
     from segdrivers.operators import metrics
 
     counted = spark.createDataFrame(
         [("all", "lr", -1.0, 0, 5_000_000_000), ("all", "lr", 1.0, 5_000_000_000, 0)], "segment string, model string, margin double, pos long, neg long")
-    monkeypatch.setattr(metrics, "margin_counts", lambda scored, keys: counted)
     assert metrics.exact_auc(counted).first()["auc"] == 1.0

@@ -3,6 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from segdrivers.plans import landing
 from segdrivers.schema import RAW_RESPONSE_COLUMNS, SURVEY_RESPONSES
 from segdrivers.sources import delivery
 from segdrivers.sources.current import current_versions, first_receipts
@@ -63,9 +64,20 @@ def test_merge_by_day_resumes_and_replays_harmlessly(spark, scratch_dir):
     assert delivery.merge_by_day(spark, df, target, stop_after=2, days_per_job=1) == 2
     assert delivery.merge_by_day(spark, df, target) == 2
     assert delivery.merge_by_day(spark, df, target) == 0
-    delivery.merge_days(spark, df, target, [dt.date(2026, 3, 3)])  # replay a committed date
+    day = dt.date(2026, 3, 3)
+    delivery.merge_days(spark, df, target, {day: delivery.committed_dates(spark, target)[day]})  # replay a committed date
     got = sorted(delivery.merged_table(spark, target).collect())
     assert got == sorted(current_versions(df).collect())
+    late = df.unionByName(spark.createDataFrame([_sheet(4, 1)], SURVEY_RESPONSES))  # a new sheet for a merged date
+    assert delivery.merge_by_day(spark, late, target) == 1
+    assert sorted(delivery.merged_table(spark, target).collect()) == sorted(current_versions(late).collect())
+
+
+def test_merges_of_two_inputs_stay_apart(spark, tiny, data_dir):
+    for folder in (tiny, os.path.join(data_dir, "odd")):
+        merged, current = (q(spark, folder) for q in (landing.incremental_response_merge, landing.dedupe_responses))
+        assert merged.count() == current.count()
+        assert merged.select("response_id", "received_at").exceptAll(current.select("response_id", "received_at")).isEmpty()
 
 
 def test_write_by_month_replaces_only_present_months(spark, scratch_dir):
