@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segdrivers.llm.tokens import encoder, read_vocabulary
-from segdrivers.session import small_batches
+from segdrivers.session import materialize, small_batches
 
 #: Lengths are summed in blocks first, so that no task sees all of them.
 BLOCK = 1024
@@ -44,7 +44,8 @@ def length_histogram(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     share_up_to: share of documents of at most this length (read quantiles off it).
     """
     length = token_count(F.col("text"), vocabulary or read_vocabulary())
-    counts = small_batches(docs).select(length.alias("n_tokens")).groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    # kept, as two of the sums below start from it, and each would encode the corpus again
+    counts = materialize(small_batches(docs).select(length.alias("n_tokens")).groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
     counts = counts.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     sums = [F.sum("n_docs").alias("docs"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("tokens")]
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
