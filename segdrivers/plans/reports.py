@@ -714,7 +714,9 @@ def satisfaction_by_age_band(spark: SparkSession, base: str) -> DataFrame:
 
 
 def responses_enriched(spark: SparkSession, base: str) -> DataFrame:
-    """One typed row per current sheet with flight, route and the profile valid at submission."""
+    """One typed row per current sheet with flight, route and the profile valid at submission; the table is written."""
+    from segdrivers.plans.drivers import output_root, write_table
+
     cur = current(spark, base, ["response_id", "passenger_id", "flight_id", "submitted_at", "label",
                                 "class_group", "distance"])
     fl = _flights(spark, base).select("flight_id", "origin", "dest", "carrier", "arrival_delay_min", "cancelled")
@@ -722,11 +724,12 @@ def responses_enriched(spark: SparkSession, base: str) -> DataFrame:
     rows = with_profile_at_submission(
         rows, read_table(spark, base, "passengers"), ["loyalty_tier", "customer_type", "home_airport"]
     )
-    return rows.select(
+    enriched = rows.select(
         "response_id", "passenger_id", "flight_id", "submitted_at", "label", "class_group", "distance",
         "origin", "dest", "carrier", "arrival_delay_min", "cancelled",
         "loyalty_tier", "customer_type", "home_airport",
     )
+    return spark.read.schema(enriched.schema).parquet(write_table(enriched, output_root(spark), "responses_enriched"))
 
 
 # ---------------------------------------------------------------- comments

@@ -77,19 +77,6 @@ def store(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def ship_with_tasks(module) -> None:
-    """Send `module`'s functions to Python workers by value.
-
-    Functions that run in Python workers (streaming state handlers) then need no copy of this package on the executors.
-    """
-    from pyspark import cloudpickle
-
-    try:
-        cloudpickle.register_pickle_by_value(module)
-    except ValueError:
-        pass  # already registered
-
-
 def small_batches(df: DataFrame, records: int = 2000, size: int = 16 << 20) -> DataFrame:
     """Hand `df` to Python in batches fit for long texts, unless the session sets its own.
 
