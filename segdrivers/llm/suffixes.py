@@ -12,6 +12,11 @@ of them already; the others are part of a longer one that starts further left.
 Equal runs are one run with its first document from the start, in each task and
 again in each bucket, so thousands of copies sort no more than one.
 
+At the edge of a passage, each document that has it gives another run with the
+same seed. Seeds of very many documents, found in a sample, are therefore too
+coarse to meet by: their runs are taken apart into single windows, which meet by
+their own hash, and each batch of documents sends an equal window once.
+
 Null and empty texts have no bytes. Rows that share a doc_id never count as
 earlier than each other; rows without one are left whole, and none is compared
 with them. An empty table gives an empty result.
@@ -28,12 +33,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segdrivers.llm import repeats
+from segdrivers.session import small_batches
 
 LENGTH = 50
 SEED_BYTES = 20
 DIVERSE = -1
 #: Suffixes sorted at once, about.
 SUFFIXES = 1 << 16
+#: Documents that may share a seed, about, before its runs are taken apart.
+CROWD = 1000
+#: The sample that finds such seeds: documents of a small corpus, share of a large one, and documents that it needs of a seed.
+SAMPLE, SAMPLE_SHARE, SAMPLE_LEAST = 20_000, 0.001, 8
 
 #: An occurrence of a repeat: where it is, how long, and where the repeat occurs first.
 SPAN = np.dtype([("start", "<i4"), ("length", "<i4"), ("first_doc", "<i8"), ("first_start", "<i4")])
@@ -94,6 +104,24 @@ def _spans(at: np.ndarray, first: np.ndarray, length: np.ndarray, doc: np.ndarra
     return out
 
 
+def joined(doc: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and spans, where pieces that touch and go on in the same first document are one span."""
+    shift = spans["first_start"].astype(np.int64) - spans["start"]
+    order = np.lexsort((spans["start"], shift, spans["first_doc"], doc))
+    doc, spans, shift = doc[order], spans[order], shift[order]
+    if not len(doc):
+        return doc, spans
+    other = np.r_[True, (doc[1:] != doc[:-1]) | (spans["first_doc"][1:] != spans["first_doc"][:-1]) | (shift[1:] != shift[:-1])]
+    # each group lies behind the one before it, so that one running maximum serves all
+    base = np.cumsum(other) << 32
+    start = base + spans["start"]
+    end = np.maximum.accumulate(start + spans["length"])
+    new = np.flatnonzero(other | np.r_[True, start[1:] > end[:-1]])
+    out = spans[new]
+    out["length"] = end[np.r_[new[1:], len(doc)] - 1] - start[new]
+    return doc[new], out
+
+
 def _repeats_among(key: np.ndarray, run: list[bytes], doc: np.ndarray, start: np.ndarray, least: int) -> pd.DataFrame:
     """All occurrences of maximal repeats among different runs: the run, the offset in it, and the rest of a span."""
     order = np.argsort(key, kind="stable")
@@ -146,10 +174,41 @@ def _scanned(some: np.ndarray, run: list[bytes], doc: np.ndarray, start: np.ndar
     return pd.concat(found, ignore_index=True) if found else pd.DataFrame(columns=["run", "offset", "length", "first_doc", "first_start"], dtype=np.int64)
 
 
-def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYTES) -> DataFrame:
-    """(_id, spans): every occurrence of every maximal repeat, packed as SPAN."""
+def crowded_seeds(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYTES) -> np.ndarray:
+    """Hashes of the seeds that more than about CROWD documents have.
+
+    The sample decides only how runs meet, never what is found.
+    """
+    share = min(1.0, max(SAMPLE / max(texts.count(), 1), SAMPLE_SHARE))
+    propose = repeats.propose_seeds(least, seed, False)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in repeats.slices(batches):
+            key, row, _, _ = propose(batch)
+            own = pd.DataFrame({"key": key.view(np.int64), "row": row}).drop_duplicates()
+            yield own.groupby("key", as_index=False).size().rename(columns={"size": "n"})
+
+    some = texts.select("doc_id", "text").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    counted = small_batches(some.filter("doc_id is not null")).mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    found = counted.filter(F.col("n") >= max(SAMPLE_LEAST, CROWD * share)).select("key").collect()
+    return np.sort(np.array([r.key for r in found], np.int64).view(np.uint64))
+
+
+def _windows_apart(run: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of some runs: its hash, its run and the offset in it."""
+    found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
+    for part in repeats.parts(run, False, 0):
+        at = np.flatnonzero(part.inside(least))
+        found.append((part.hashes(least)[at], *part.locate(at)))
+    key, of, offset = map(np.concatenate, zip(*found))
+    return key, of, offset
+
+
+def meeting_runs(texts: DataFrame, crowded: np.ndarray, least: int = LENGTH, seed: int = SEED_BYTES) -> DataFrame:
+    """Different runs of each batch of marked texts, packed by the bucket where they meet, and what the batch settles itself."""
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = least - seed + 1
+    crowd = texts.sparkSession.sparkContext.broadcast(crowded)
     packed = "bucket int, key binary, doc binary, start binary, size binary, runs binary, spans binary"
 
     def runs(part: repeats.Part, marks: list[np.ndarray]):
@@ -161,6 +220,13 @@ def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYT
         first, last = windows.argmax(axis=1), width - 1 - windows[:, ::-1].argmax(axis=1)
         return h[chosen], chosen - width + 1 + first, last - first + least
 
+    def settle(run: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs to ask for, and the documents and spans of those that an earlier document of the batch has."""
+        _, first = _equal_runs(run, doc, start)
+        again = np.flatnonzero(doc[first] != doc)
+        length = np.array([len(run[i]) for i in again.tolist()], np.int64)
+        return np.flatnonzero(doc[first] == doc), doc[again], _spans(again, first[again], length, doc, start)
+
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in repeats.slices(batches):
             marks = [repeats.unpack(m) for m in batch["marks"]]
@@ -176,13 +242,22 @@ def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYT
                 row, start = part.locate(place)
                 keys.append(key), rows.append(row), starts.append(start)
             key, doc, start = np.concatenate(keys), ids[np.concatenate(rows)], np.concatenate(starts)
+            asks, later, found = settle(run, doc, start)
+            apart = np.isin(key[asks], crowd.value)
+            if apart.any():
+                whole, split = asks[~apart], asks[apart]
+                own, of, offset = _windows_apart([run[i] for i in split.tolist()], least)
+                of = split[of]
+                windows = [run[i][a : a + least] for i, a in zip(of.tolist(), offset.tolist())]
+                one, later_too, found_too = settle(windows, doc[of], start[of] + offset)
+                later, found = joined(np.concatenate([later, later_too]), np.concatenate([found, found_too]))
+                run = [run[i] for i in whole.tolist()] + [windows[i] for i in one.tolist()]
+                key, doc = np.concatenate([key[whole], own[one]]), np.concatenate([doc[whole], doc[of[one]]])
+                start = np.concatenate([start[whole], start[of[one]] + offset[one]])
+                asks = np.arange(len(run))
             size = np.array([len(r) for r in run], "<u2")
-            _, first = _equal_runs(run, doc, start)
-            again = np.flatnonzero(doc[first] != doc)
-            found = _spans(again, first[again], size[again], doc, start)
-            settled = (zlib.compress(x.tobytes(), 1) for x in (doc[again].astype("<i8"), found))
+            settled = (zlib.compress(x.tobytes(), 1) for x in (later.astype("<i8"), found))
             out = [(int(ids.sum() % buckets), b"", next(settled), b"", b"", b"", next(settled))]
-            asks = np.flatnonzero(doc[first] == doc)
             bucket = repeats.bucket_of(key[asks], buckets)
             asks = asks[np.argsort(bucket, kind="stable")]
             edges = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
@@ -192,6 +267,13 @@ def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYT
                             size[at].tobytes(), zlib.compress(b"".join([run[i] for i in at.tolist()]), 1), None))
             yield pd.DataFrame(out, columns=["bucket", "key", "doc", "start", "size", "runs", "spans"])
 
+    return texts.mapInPandas(spread, packed)
+
+
+def repeated_strings(texts: DataFrame, crowded: np.ndarray, least: int = LENGTH, seed: int = SEED_BYTES) -> DataFrame:
+    """(_id, spans): every occurrence of every maximal repeat, packed as SPAN."""
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def scan(rows: pd.DataFrame) -> pd.DataFrame:
         settled = rows[rows["spans"].notna()]
         rows = rows[rows["spans"].isna()]
@@ -215,7 +297,7 @@ def repeated_strings(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYT
         return repeats.sent_home(
             np.concatenate([before[0], doc[again], docs]), np.concatenate([before[1], found, spans]), buckets)
 
-    met = texts.mapInPandas(spread, packed).groupBy("bucket").applyInPandas(scan, repeats.HOME)
+    met = meeting_runs(texts, crowded, least, seed).groupBy("bucket").applyInPandas(scan, repeats.HOME)
     return repeats.gathered(met, "spans", SPAN)
 
 
@@ -237,7 +319,7 @@ def removed_spans(doc_id: int, spans: bytes | None) -> list[tuple[int, int]]:
 def with_spans(texts: DataFrame, least: int = LENGTH) -> DataFrame:
     """Texts with the `spans` of their repeats (see SPAN), null if they have none."""
     near = repeats.ask(texts, repeats.propose_seeds(least, SEED_BYTES, False), repeats.in_several)
-    return repeats.marked(texts, repeated_strings(repeats.marked(texts, near), least))
+    return repeats.marked(texts, repeated_strings(repeats.marked(texts, near), crowded_seeds(texts, least), least))
 
 
 def cut_repeated_strings(docs: DataFrame, least: int = LENGTH) -> DataFrame:

@@ -74,6 +74,26 @@ def test_repeated_strings(docs, rows, nothing):
     assert suffixes.cut_repeated_strings(nothing).count() == 0
 
 
+def test_passage_of_very_many_documents(spark):
+    from segdrivers.llm import repeats, suffixes
+
+    shared = words(1, 40)
+    texts = {i: f"{words(2 * i + 10, 12)} {shared} {words(2 * i + 11, 12)}" for i in range(3000)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    near = repeats.marked(docs, repeats.ask(docs, repeats.propose_seeds(50, 20, False), repeats.in_several))
+
+    def most_runs_that_meet(crowded):
+        met = suffixes.meeting_runs(near, crowded).filter("spans is null").select("key").collect()
+        return max(Counter(k for r in met for k in np.frombuffer(r.key, "<u8").tolist()).values())
+
+    assert most_runs_that_meet(np.empty(0, np.uint64)) > suffixes.CROWD
+    assert most_runs_that_meet(suffixes.crowded_seeds(docs)) < suffixes.CROWD
+    first = first_seen(list(texts.items()), str.encode, 50)
+    for r in suffixes.cut_repeated_strings(docs).collect():
+        data = texts[r.doc_id].encode()
+        assert bytes(r.kept) == bytes(b for b, g in zip(data, covered(data, 50, first, r.doc_id)) if not g)
+
+
 def test_repeated_passages(docs, rows, nothing):
     from segdrivers.llm import passages
 
