@@ -17,7 +17,7 @@ from segdrivers.session import checkpoint_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose words are mostly in one of the labelled languages; texts without a letter go."""
+    """Documents that have a language, or several; texts without a letter go."""
     return languages.keep_known_languages(docs)
 
 

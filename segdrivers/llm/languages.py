@@ -188,8 +188,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         *[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")], "_found.lang_pred", "_found.score")
 
 
-def keep_known_languages(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """Documents most of whose words are in one language that the labelled documents have."""
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """Documents that have a language, also those that switch between several."""
     found = identify(docs.withColumnsRenamed({c: f"_own_{c}" for c in ("lang_pred", "score") if c in docs.columns}), fit_on(docs))
-    kept = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).drop("lang_pred", "score")
+    kept = found.filter(F.col("lang_pred") != UNKNOWN).drop("lang_pred", "score")
     return kept.withColumnsRenamed({f"_own_{c}": c for c in ("lang_pred", "score")}).select(docs.columns)

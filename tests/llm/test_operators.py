@@ -256,6 +256,21 @@ def test_digests(docs, rows, nothing):
     assert digests.compare_with_next(nothing).count() == 0
 
 
+def made_up_text(lang, seed, n):
+    rng = np.random.default_rng(seed)
+    parts = {"x": ["ka", "lo", "mi"], "y": ["tur", "ven", "gro"], "z": ["sha", "pé", "wid"]}[lang]
+    return " ".join("".join(rng.choice(parts, rng.integers(2, 5))) for _ in range(n))
+
+
+def test_texts_in_several_languages_stay(spark):
+    from segdrivers.llm import languages
+
+    labelled = [(i, made_up_text("xyz"[i % 3], i, 60), "xyz"[i % 3]) for i in range(90)]
+    mixed = " ".join(made_up_text(lang, 100, n) for lang, n in (("x", 90), ("y", 70), ("z", 40)))
+    docs = spark.createDataFrame([*labelled, (100, mixed, None), (101, "12 34", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in languages.keep_known_languages(docs).collect()} == {*range(90), 100}
+
+
 def test_languages_and_quality_on_held_out_documents(spark, data_dir, docs, nothing):
     from segdrivers.llm import document_quality, languages, queries
 
