@@ -6,7 +6,7 @@ they give every word a probability for each language, by the forward-backward
 algorithm over chains of words. A document has the language that most of its
 words have, and that share as its score.
 
-The model is fitted on a bounded sample of labelled documents. Chains of two
+The model is fitted on a bounded sample of the labelled documents of every language. Chains of two
 spliced documents teach it how languages switch.
 
 Null texts and texts without a letter are `und` with score 0, as are all texts
@@ -29,6 +29,8 @@ from segdrivers.session import small_batches
 UNKNOWN = "und"
 #: Documents that the model is fitted on, and words taken of each, from a seeded place on.
 FIT_DOCUMENTS, FIT_WORDS = 3000, 96
+#: Documents that every language has in the fit, however many languages there are.
+FIT_LEAST = 50
 CHAIN = 32
 FEATURES = 1 << 17
 EPOCHS, RATE, DECAY = 4, 0.3, 1e-5
@@ -149,14 +151,38 @@ def shares(texts: list[bytes], model: Model) -> np.ndarray:
     return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
 
 
+def _shared_out(sizes: dict[str, int], documents: int) -> dict[str, int]:
+    """Documents to take of each language: even parts, where small languages leave the rest of theirs to larger ones."""
+    taken, left = {}, documents
+    for i, lang in enumerate(sorted(sizes, key=lambda x: (sizes[x], x))):
+        taken[lang] = min(sizes[lang], max(left // (len(sizes) - i), FIT_LEAST))
+        left = max(left - taken[lang], 0)
+    return taken
+
+
 def fit_on(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> Model:
-    """Fits on at most `documents` rows with a language, chosen by a hash of their id and text."""
-    known = docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
+    """Fits on about `documents` rows, those of least hash of every language.
+
+    Every language has an even part, and FIT_LEAST rows at least if it has so many.
+    """
     chance = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1 << 30))
-    limit = documents * (1 << 30) // max(known.count(), 1)
-    # about `documents` rows have a chance under the limit; some more may come, never twice as many
-    picked = known.filter(chance < limit).select("lang", _stretch(F.col("text"))).limit(2 * documents)
-    rows = sorted(tuple(r) for r in picked.collect())
+    known = docs.filter("lang is not null and text is not null").select("lang", "text", chance.alias("chance"))
+    # rows of each language by the number of bits of their hash, so that a few counts tell how far to read
+    bits = F.length(F.bin("chance"))
+    sizes: dict[str, dict[int, int]] = {}
+    for lang, n_bits, n in known.groupBy("lang", bits).count().collect():
+        sizes.setdefault(lang, {})[n_bits] = n
+    take = _shared_out({lang: sum(n.values()) for lang, n in sizes.items()}, documents)
+    upto = []
+    for lang, n in sizes.items():
+        levels = sorted(n)
+        upto.append((lang, next(b for i, b in enumerate(levels) if sum(n[x] for x in levels[: i + 1]) >= take[lang])))
+    limits = docs.sparkSession.createDataFrame(upto, "_lang string, _bits int")
+    picked = known.join(F.broadcast(limits), (F.col("lang") == F.col("_lang")) & (bits <= F.col("_bits")))
+    by_lang: dict[str, list[tuple[int, str]]] = {}
+    for lang, at, text in picked.select("lang", "chance", _stretch(F.col("text"))).collect():
+        by_lang.setdefault(lang, []).append((at, text))
+    rows = sorted((lang, text) for lang, found in by_lang.items() for _, text in sorted(found)[: take[lang]])
     return fit([text for _, text in rows], [lang for lang, _ in rows])
 
 

@@ -271,6 +271,15 @@ def test_texts_in_several_languages_stay(spark):
     assert {r.doc_id for r in languages.keep_known_languages(docs).collect()} == {*range(90), 100}
 
 
+def test_rare_languages_are_learned(spark):
+    from segdrivers.llm import languages
+
+    rows = [(i, made_up_text("y" if i in (7, 1900) else "x", i, 20), "y" if i in (7, 1900) else "x") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert languages.fit_on(docs, 100)[0] == ["x", "y"]
+    assert languages._shared_out({"a": 2, "b": 900, "c": 5000}, 1000) == {"a": 2, "b": 499, "c": 499}
+
+
 def test_languages_and_quality_on_held_out_documents(spark, data_dir, docs, nothing):
     from segdrivers.llm import document_quality, languages, queries
 
