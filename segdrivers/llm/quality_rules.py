@@ -4,8 +4,9 @@ Fixed rules first drop very short and very repetitive texts. For the others,
 mergeable quantile sketches of each measure are built per language and source.
 A text is an outlier if a measure lies far outside what is usual in its group:
 further from the median than `reach` times the spread between the median and
-the upper or lower quartile. Groups of few documents use the merged sketch of
-their language, and rare languages that of the whole corpus.
+the upper or lower quartile. A group's quartiles are blended with those of its
+language, and these with those of the whole corpus: the more documents a group
+has, the more its own count, so no verdict turns at a certain size.
 
 Null texts have no words and fail. Null languages and sources form groups of
 their own. An empty table gives an empty result; repeated rows are all judged.
@@ -27,8 +28,8 @@ MAX_REPEATED_PERCENT = 30
 #: Measure, the least spread it is judged by, and whether small values are outliers as well.
 MEASURES = (("symbol_share", 0.01, False), ("dup_line_share", 0.05, False), ("word_length", 0.2, True))
 REACH = 8.0
-#: Documents that a group needs for thresholds of its own.
-MIN_GROUP = 200
+#: Documents that the wider group's quartiles count for beside those of a group.
+PRIOR = 20
 SKETCH_K = 400
 
 
@@ -76,7 +77,7 @@ def measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def thresholds(measured: DataFrame, reach: float = REACH, min_group: int = MIN_GROUP) -> DataFrame:
+def thresholds(measured: DataFrame, reach: float = REACH, prior: int = PRIOR) -> DataFrame:
     """Lowest and highest usual value of each measure per language and source."""
     names = [m for m, _, _ in MEASURES]
     groups = measured.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(m, SKETCH_K).alias(m) for m in names])
@@ -85,32 +86,36 @@ def thresholds(measured: DataFrame, reach: float = REACH, min_group: int = MIN_G
     languages = groups.groupBy(F.col("lang").alias("_lang")).agg(*merged)
     everything = groups.agg(*merged)
 
-    def bounds(of: str) -> list[Column]:
+    def quartiles(of: str) -> list[Column]:
         size = F.kll_sketch_get_n_double(f"{of}.{names[0]}")
-        out = [size.alias(f"{of}_n")]
-        for name, least, both in MEASURES:
-            low, mid, high = (F.kll_sketch_get_quantile_double(f"{of}.{name}", F.lit(q)) for q in (0.25, 0.5, 0.75))
-            top = mid + reach * F.greatest(high - mid, F.lit(least))
-            bottom = mid - reach * F.greatest(mid - low, F.lit(least)) if both else F.lit(float("-inf"))
-            out.append(F.struct(bottom.alias("low"), top.alias("high")).alias(f"{of}_{name}"))
+        return [size.alias(f"{of}_n")] + [
+            F.kll_sketch_get_quantile_double(f"{of}.{m}", F.lit(q)).alias(f"{of}_{m}_{at}")
+            for m in names for at, q in (("low", 0.25), ("mid", 0.5), ("high", 0.75))]
+
+    def blended(value: str) -> Column:
+        out = F.col(f"of_all_{value}")
+        for of in ("of_lang", "own"):
+            weight = F.col(f"{of}_n") / (F.col(f"{of}_n") + prior)
+            out = weight * F.col(f"{of}_{value}") + (1 - weight) * out
         return out
 
-    languages = languages.alias("of_lang").select("_lang", *bounds("of_lang"))
-    everything = everything.filter(F.col(names[0]).isNotNull()).alias("of_all").select(*bounds("of_all"))
+    def usual(name: str, least: float, both: bool) -> Column:
+        low, mid, high = (blended(f"{name}_{at}") for at in ("low", "mid", "high"))
+        top = mid + reach * F.greatest(high - mid, F.lit(least))
+        bottom = mid - reach * F.greatest(mid - low, F.lit(least)) if both else F.lit(float("-inf"))
+        return F.struct(bottom.alias("low"), top.alias("high")).alias(f"usual_{name}")
+
+    languages = languages.alias("of_lang").select("_lang", *quartiles("of_lang"))
+    everything = everything.filter(F.col(names[0]).isNotNull()).alias("of_all").select(*quartiles("of_all"))
     found = (
-        groups.alias("own").select("lang", "source", *bounds("own"))
+        groups.alias("own").select("lang", "source", *quartiles("own"))
         .join(languages, F.col("lang").eqNullSafe(F.col("_lang")))
         .join(F.broadcast(everything))  # one row
     )
-    pick = lambda m: (
-        F.when(F.col("own_n") >= min_group, F.col(f"own_{m}"))
-        .when(F.col("of_lang_n") >= min_group, F.col(f"of_lang_{m}"))
-        .otherwise(F.col(f"of_all_{m}"))
-    )
-    return found.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *[pick(m).alias(f"usual_{m}") for m in names])
+    return found.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *[usual(*m) for m in MEASURES])
 
 
-def judge(docs: DataFrame, reach: float = REACH, min_group: int = MIN_GROUP) -> DataFrame:
+def judge(docs: DataFrame, reach: float = REACH, prior: int = PRIOR) -> DataFrame:
     """Each document's counts, whether it fails the fixed rules, and whether it is kept."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     some = lambda c: F.greatest(c, F.lit(1))
@@ -120,7 +125,7 @@ def judge(docs: DataFrame, reach: float = REACH, min_group: int = MIN_GROUP) ->
         .withColumn("dup_line_share", F.col("n_dup_lines") / some(F.col("n_lines")))
         .withColumn("word_length", F.col("word_chars") / some(F.col("n_words")))
     )
-    usual = thresholds(measured.filter("not base_failed"), reach, min_group)
+    usual = thresholds(measured.filter("not base_failed"), reach, prior)
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     fits = F.lit(True)
     for name, _, _ in MEASURES:

@@ -238,6 +238,17 @@ def test_quality_rules(docs, rows, nothing):
     assert quality_rules.judge(nothing).count() == 0
 
 
+def test_small_sources_are_judged_by_their_own_measure(spark):
+    from segdrivers.llm import quality_rules
+
+    table = lambda i: " ".join(w[:7].ljust(7, "a") + "|" for w in words(i, 40).split())  # an eighth are symbols
+    rows = [(i, table(i) if i < 150 else words(i, 40), "x", "tables" if i < 150 else "prose") for i in range(1000)]
+    rows.append((1000, table(1000), "x", "prose"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.judge(docs).filter("kept").collect()}
+    assert kept >= set(range(150)) and 1000 not in kept
+
+
 def test_digests(docs, rows, nothing):
     from segdrivers.llm import digests
 
