@@ -271,7 +271,10 @@ def meeting_runs(texts: DataFrame, crowded: np.ndarray, least: int = LENGTH, see
 
 
 def repeated_strings(texts: DataFrame, crowded: np.ndarray, least: int = LENGTH, seed: int = SEED_BYTES) -> DataFrame:
-    """(_id, spans): every occurrence of every maximal repeat, packed as SPAN."""
+    """(_id, spans): what each document shares with others, packed as SPAN.
+
+    Long repeats come in overlapping pieces, each no longer than a run.
+    """
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def scan(rows: pd.DataFrame) -> pd.DataFrame:
