@@ -137,9 +137,9 @@ def fit_on(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -
         for batch in batches:
             x, row = measure(repeats.encoded(batch["text"]))
             edge = np.searchsorted(row, np.arange(len(batch) + 1))
-            # a very long text gives the fit as many passages as others, from all over it
-            spread = [x[a:b][:: max(1, (b - a) // 64)].ravel() for a, b in zip(edge, edge[1:])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"].astype(float), "passages": spread})
+            # all passages, as a few may decide the label of a long text
+            own = [x[a:b].ravel() for a, b in zip(edge, edge[1:])]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"].astype(float), "passages": own})
 
     rows = small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).drop("_id").mapInPandas(bag, bags).collect()
     rows = sorted(rows, key=lambda r: (r[0], r[1], r[2]))

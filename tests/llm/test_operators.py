@@ -267,6 +267,16 @@ def test_digests(docs, rows, nothing):
     assert digests.compare_with_next(nothing).count() == 0
 
 
+def test_quality_is_learned_from_all_passages(spark, monkeypatch):
+    from segdrivers.llm import document_quality
+
+    text = words(1, 20_000)
+    monkeypatch.setattr(document_quality, "fit", lambda x, row, y: len(x))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    assert document_quality.fit_on(docs, labels) == len(document_quality.measure([text.encode()])[0]) > 128
+
+
 def made_up_text(lang, seed, n):
     rng = np.random.default_rng(seed)
     parts = {"x": ["ka", "lo", "mi"], "y": ["tur", "ven", "gro"], "z": ["sha", "pé", "wid"]}[lang]
