@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segdrivers.llm import (
-    digests, document_quality, languages, lengths, mixing, packing, passages, quality_rules, simhash, suffixes,
+    digests, document_quality, filter_audit, languages, lengths, licenses, mixing, packing, passages, quality_rules,
+    simhash, spellings, suffixes,
 )
 
 
@@ -77,3 +78,24 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-word passages that an earlier one has."""
     return passages.drop_repeated_passages(documents(spark, folder)).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, step by step, in every order."""
+    return filter_audit.audit(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the corpus with its near words, and the usual word that it is a variant of."""
+    return spellings.spelling_groups(documents(spark, folder)).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that each document names or gives notice of."""
+    found = licenses.license_notices(documents(spark, folder))
+    starts = F.transform("phrases", lambda x: x["at"])
+    named = F.array_sort(F.array_distinct(F.transform("phrases", lambda x: x["label"])))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), F.array_join(named, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")
