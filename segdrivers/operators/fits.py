@@ -1,33 +1,40 @@
-"""One MLlib model per segment, several fitted at a time.
+"""A logistic regression and a linear SVM for each of many segments.
 
-A study needs a logistic regression and a linear SVM for each of many
-segments. The training rows are stored laid out by segment, so a fit reads its
-own segment's files only, and a small pool of threads keeps the executors busy
-with the short jobs of several fits. Of each segment, only counts, spreads and
-coefficients reach the driver.
+Segments of up to LOCAL_ROWS training rows are fitted whole in one task each,
+all of them in one Spark job. Larger ones are fitted by MLlib, with a job for
+each iteration. Their rows are stored laid out by segment, so a fit reads its own
+segment's files only, and a small pool of threads runs several fits at a time.
+Of each segment, only counts, spreads and coefficients reach the driver.
 
-MLlib minimises the mean loss plus (reg / 2) * sum_j (w_j * s_j)^2, with s_j the
+Both minimise the mean loss plus (reg / 2) * sum_j (w_j * s_j)^2, with s_j the
 sample standard deviation of feature j. The intercept bears no penalty, and a
-constant feature gets the coefficient 0. A fit that uses up its iterations is
-repeated with more of them, so every reported model has converged.
+constant feature gets the coefficient 0. MLlib's SVM stops where the kinks of
+the hinge loss halt its gradient steps: over few rows that can be 1e-4 above the
+minimum, over many rows the kinks are small. An MLlib fit that uses up its
+iterations is repeated with more of them.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from hashlib import md5
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segdrivers.operators import local_fits
 from segdrivers.session import store
 
 LOGISTIC = "logistic"
 SVM = "svm"
 
+#: Training rows of a segment that one task fits: 15 numbers a row, and some 20 more while it works.
+LOCAL_ROWS = 200_000
 CONCURRENT_FITS = 8
 MAX_ITER = 200
 TOLERANCE = {LOGISTIC: 1e-10, SVM: 1e-6}
@@ -74,6 +81,29 @@ def _fit_one(rows: DataFrame, features: list[str], kind: str, reg: float):
         limit *= 4
 
 
+def _fit_locally(train: DataFrame, features: list[str], regs: dict[str, float], elsewhere: list[str]) -> dict:
+    """(coefficients, intercept) by (segment, kind) of all segments but those `elsewhere`, each in one task."""
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        x, sign = rows[features].to_numpy(float), 2.0 * rows["label"].to_numpy(float) - 1
+        found, spread = [], x.std(axis=0, ddof=1) if len(x) > 1 else np.zeros(len(features))
+        varies = spread > 1e-12
+        if abs(sign.sum()) < len(sign):
+            z = (x[:, varies] - x[:, varies].mean(axis=0)) / spread[varies]
+            for kind, reg in regs.items():
+                fitted = local_fits.logistic(z, sign, reg) if kind == LOGISTIC else local_fits.hinge(z, sign, reg)[0]
+                weights = np.zeros(len(features))
+                weights[varies] = fitted[:-1] / spread[varies]
+                found.append((rows["segment"].iloc[0], kind, weights.tolist(), float(fitted[-1] - weights @ x.mean(axis=0))))
+        return pd.DataFrame(found, columns=["segment", "model", "weights", "intercept"])
+
+    if elsewhere:
+        train = train.filter(~F.col("segment_part").isin([md5(s.encode()).hexdigest() for s in elsewhere]))
+    fitted = train.select("segment", "label", *features).groupBy("segment").applyInPandas(
+        fit, "segment string, model string, weights array<double>, intercept double")
+    return {(r.segment, r.model): (np.array(r.weights), r.intercept) for r in fitted.collect()}
+
+
 def fit_models(
     train: DataFrame, features: list[str], regs: dict[str, float], segments: list[str],
 ) -> dict[tuple[str, str], Fit]:
@@ -90,6 +120,9 @@ def fit_models(
     )
     found = {r["segment"]: r for r in sizes.collect()}
 
+    large = [s for s, r in found.items() if r["n"] > LOCAL_ROWS]
+    fitted = _fit_locally(train, features, regs, large) if len(large) < len(found) else {}
+
     def fit(segment: str, kind: str) -> Fit:
         size = found.get(segment)
         if size is None:
@@ -97,7 +130,8 @@ def fit_models(
         n, n_pos = size["n"], int(size["n_pos"])
         if n_pos in (0, n):
             return Fit(segment, kind, "single_class", n, n_pos)
-        coefficients, intercept = _fit_one(of_segment(train, segment), features, kind, regs[kind])
+        local = fitted.get((segment, kind))
+        coefficients, intercept = local or _fit_one(of_segment(train, segment), features, kind, regs[kind])
         return Fit(segment, kind, "ok", n, n_pos, coefficients, intercept, np.array(size["std"]))
 
     # the longest fits start first, so that none of them is left to run alone

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from segdrivers.operators import fits, local_fits
 from segdrivers.operators.fits import LOGISTIC, SVM, by_segment, fit_models
 from segdrivers.plans import drivers
 
@@ -13,8 +14,10 @@ def _objective(kind, theta, X, y, spread):
     return loss.mean() + REGS[kind] / 2 * np.sum((theta[1:] * spread) ** 2)
 
 
+@pytest.mark.parametrize("local_rows", [0, 10_000])
 @pytest.mark.parametrize("kind", [LOGISTIC, SVM])
-def test_no_better_model_nearby(spark, kind):
+def test_no_better_model_nearby(spark, monkeypatch, kind, local_rows):
+    monkeypatch.setattr(fits, "LOCAL_ROWS", local_rows)
     rnd = np.random.default_rng(1)
     X = rnd.integers(0, 6, size=(1500, 3)).astype(float)
     X[:, 2] = 2.0  # a constant feature
@@ -41,6 +44,31 @@ def test_segments_without_a_model(spark):
         "one": {"single_class"}, "zero": {"single_class"}, "": {"ok"}, "gone": {"empty"}}
 
 
+def _least_hinge(z, sign, pull):
+    """A value that no model's objective lies below, from one multiplier per row (weak duality)."""
+    pull = np.clip(pull, 0, 1 / len(z))
+    up, down = pull[sign > 0].sum(), pull[sign < 0].sum()
+    pull = pull * np.where(sign > 0, min(1, down / up), min(1, up / down))  # both labels pull alike
+    return pull.sum() - np.sum(((pull * sign) @ z) ** 2) / (2 * REGS[SVM])
+
+
+def test_svm_of_every_segment_is_at_its_minimum(spark, tiny):
+    result = drivers._study(spark, tiny)
+    x = [f"x_{j}" for j in range(14)]
+    rows = result.encoded.filter("is_train").select("segment", "label", *x).toPandas()
+    reported = {r["segment"]: r["objective"] for r in drivers.svm_objective_by_segment(spark, tiny).collect()}
+    assert rows["segment"].nunique() == 9
+    for segment, own in rows.groupby("segment"):
+        X, y = own[x].to_numpy(float), own["label"].to_numpy()
+        fit, spread = result.fits[segment, SVM], X.std(axis=0, ddof=1)
+        reached = _objective(SVM, np.array([fit.intercept, *fit.coefficients]), X, y, spread)
+        varies = spread > 0
+        z = (X[:, varies] - X[:, varies].mean(axis=0)) / spread[varies]
+        least = _least_hinge(z, 2.0 * y - 1, local_fits.hinge(z, 2.0 * y - 1, REGS[SVM])[1])
+        assert least - 1e-9 <= reached <= least + 1e-7
+        assert reported[segment] == pytest.approx(reached, abs=1e-9)
+
+
 def test_svm_objective_beats_the_constant_model(spark, tiny):
     found = drivers.svm_objective_by_segment(spark, tiny).collect()
     assert len(found) == 9
