@@ -141,17 +141,12 @@ def mixed_documents(
 ) -> DataFrame:
     """The mix itself: each document as often as it is taken, with all columns of `docs`.
 
-    Where a quota ends within a document, its last copy has the first words only.
+    Documents stay whole. The last copy, of which the quota of a shard may take a part
+    only, is there if that part is half of it or more. Rows that repeat are documents
+    of their own; null and empty texts are never taken.
     """
     sized = docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     placed = _place(sized, weights, max_repeats, block_words, shard_words, seed).filter("taken > 0")
-    copies = F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")))
-    words = F.least(F.col("size"), F.col("taken") - F.col("copy") * F.col("size"))
-    # each piece is a word with the white space after it; white space at the start is a piece of its own
-    pieces = F.split(F.col("row.text"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    before = F.col("row.text").rlike(r"^[\x20\x09-\x0D]").cast("int")
-    text = F.when(words == F.col("size"), F.col("row.text")).otherwise(
-        F.array_join(F.slice(pieces, F.lit(1), (words + before).cast("int")), ""))
-    out = placed.withColumn("copy", F.explode(copies)).withColumn("text_taken", text)
-    return out.select(*[F.col("text_taken" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])
+    copies = F.expr("explode(array_repeat(row, cast(floor((2 * taken + size) / (2 * size)) as int)))")
+    return placed.select(copies.alias("row")).select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])

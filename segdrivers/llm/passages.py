@@ -9,8 +9,8 @@ words of a passage that also starts in a document of smaller doc_id go.
 Only windows that hold a shared seed (see `repeats`) take part, since others
 cannot hit anything. Passages are compared by 64-bit hashes.
 
-Null and empty texts have no words. Rows that share a doc_id never count as
-earlier than each other; rows without one are left whole, and none is compared
+Null and empty texts have no words. Rows that share a doc_id are each judged by
+their own text and never count as earlier than each other; rows without one are left whole, and none is compared
 with them. An empty table gives an empty result.
 """
 
@@ -47,17 +47,19 @@ def _runs(units: int, before: int, after: int, passage: int, block: int = 0):
 
 
 def repeated_passages(texts: DataFrame, passage: int = PASSAGE_WORDS, seed: int = SEED_WORDS) -> DataFrame:
-    """(_id, marks): words at which a passage starts that an earlier document has too."""
+    """(_id, _tag, marks): words at which a passage starts that an earlier document has too."""
     block = passage // 2
-    near = repeats.ask(texts, repeats.propose_seeds(passage, seed, True), repeats.in_several)
+    buckets = repeats.bucket_count(texts)
+    near = repeats.ask(texts, repeats.propose_seeds(passage, seed, True), repeats.in_several, buckets)
+    # a mark is the first of up to passage - seed + 1 windows, each with passage - block + 1 places for a block
     hits = repeats.ask(
-        repeats.marked(texts, near), _runs(block, passage - seed, passage - block, passage, block), repeats.in_block)
-    return repeats.ask(repeats.marked(texts, hits), _runs(passage, passage - block, 0, passage), repeats.in_earlier, exact=True)
+        repeats.marked(texts, near), _runs(block, 0, 2 * passage - seed - block, passage, block), repeats.in_block, buckets)
+    return repeats.ask(repeats.marked(texts, hits), _runs(passage, passage - block, 0, passage), repeats.in_earlier, buckets, exact=True)
 
 
 def drop_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> DataFrame:
     """(doc_id, n_words, n_removed, text): the words left of each document, joined by one space."""
-    texts = docs.select("doc_id", "text")
+    texts = repeats.tagged(docs.select("doc_id", "text"))
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

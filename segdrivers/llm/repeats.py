@@ -3,13 +3,16 @@
 Every task turns its documents into entries (key, document, position). Entries
 with the same key meet in one bucket, which answers those that found what they
 look for, and the answers go back to their documents as `marks`: positions in
-the text. The number of buckets is the session's number of shuffle partitions.
+the text. The number of buckets grows with the text, so that none gets larger.
 
 A key that very many documents share costs little: a task settles on its own
 what its documents can tell each other, and asks once for all of them. So a
 bucket gets at most a few entries per key from each batch of documents.
 
 Entries travel in packed arrays, under 10 bytes each.
+
+Documents are ordered by doc_id. Rows may share one and still have different
+texts, so what is found goes back to the rows whose text has the same hash, too.
 """
 
 from __future__ import annotations
@@ -33,6 +36,11 @@ _rng = np.random.default_rng(5)
 BYTE = _rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + _rng.integers(0, 2, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
+#: A row: its doc_id and the hash of its text.
+ROW = np.dtype([("doc", "<i8"), ("tag", "<u4")])
+#: Text per bucket, about, in bytes.
+BUCKET = 32 << 20
+
 Answer = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -214,136 +222,159 @@ def bucket_of(key: np.ndarray, buckets: int) -> np.ndarray:
     return ((key >> np.uint64(20)) & np.uint64(0xFFFFFFFF)).astype(np.int64) % buckets
 
 
-def packed_steps(pos: np.ndarray) -> bytes:
-    """Positions as compressed differences; most are small, as entries are in the order of the text."""
-    return zlib.compress(np.diff(pos.astype("<u4"), prepend=np.uint32(0)).tobytes(), 1)
+def packed_steps(values: np.ndarray, kind: str = "<u4") -> bytes:
+    """Numbers as compressed differences; most are small, as entries are in the order of the text."""
+    return zlib.compress(np.diff(values.astype(kind), prepend=np.zeros(1, kind)).tobytes(), 1)
+
+
+def unpacked_steps(packed: bytes, kind: str = "<u4") -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(packed), kind), dtype=kind)
+
+
+def packed_rows(rows: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Rows in order, each once: ids, tags, and how many entries follow each other with it."""
+    new = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]][: len(rows)])
+    n = np.diff(np.r_[new, len(rows)]).astype("<u4")
+    return packed_steps(rows["doc"][new], "<i8"), rows["tag"][new].tobytes(), zlib.compress(n.tobytes(), 1)
+
 
+def unpacked_rows(doc: bytes, tag: bytes, n: bytes) -> np.ndarray:
+    rows = np.empty(len(tag) // 4, ROW)
+    rows["doc"], rows["tag"] = unpacked_steps(doc, "<i8"), np.frombuffer(tag, "<u4")
+    return np.repeat(rows, np.frombuffer(zlib.decompress(n), "<u4"))
 
-def unpacked_steps(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(zlib.decompress(packed), "<u4"), dtype=np.uint32)
 
+def rows_of(batch: pd.DataFrame) -> np.ndarray:
+    """The ROW of each row of a batch; all have a doc_id."""
+    rows = np.empty(len(batch), ROW)
+    rows["doc"], rows["tag"] = batch["doc_id"].to_numpy(np.int64), batch["tag"].to_numpy(np.int64)
+    return rows
 
-def _pack(bucket: int, known: bool, key: np.ndarray, flag: np.ndarray, doc: np.ndarray, pos: np.ndarray) -> tuple:
-    new = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]][: len(doc)])
-    counts = np.diff(np.r_[new, len(doc)])
-    return (bucket, known, key.tobytes(), np.packbits(flag).tobytes(), packed_steps(pos),
-            doc[new].astype("<i8").tobytes(), counts.astype("<u4").tobytes())
 
+def tagged(docs: DataFrame) -> DataFrame:
+    """All columns of `docs` and the `tag` that tells rows of one doc_id apart."""
+    return docs.withColumn("tag", F.coalesce(F.crc32("text"), F.lit(0)))
 
-def split_by_document(doc: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """Each document once, with its rows as bytes."""
-    order = np.argsort(doc, kind="stable")
-    doc, data = doc[order], rows[order].tobytes()
-    new = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]][: len(doc)])
-    width = rows.dtype.itemsize
-    bounds = (np.r_[new, len(doc)] * width).tolist()
-    return doc[new], [data[a:b] for a, b in zip(bounds, bounds[1:])]
 
+def bucket_count(texts: DataFrame) -> int:
+    """Buckets for all text of a table, no fewer than the session's shuffle partitions."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET))
 
-def ask(texts: DataFrame, propose: Callable, answer: Answer, exact: bool = False) -> DataFrame:
-    """(_id, marks): the positions that `answer` finds among what `propose` makes of each batch.
 
-    `propose` takes a batch (doc_id, text and, if there, marks) and returns
+def ask(texts: DataFrame, propose: Callable, answer: Answer, buckets: int, exact: bool = False) -> DataFrame:
+    """(_id, _tag, marks): the positions that `answer` finds among what `propose` makes of each batch.
+
+    `propose` takes a batch (doc_id, text, tag and, if there, marks) and returns
     arrays: key, row in the batch, position and flag. Keys keep 32 bits within
     a bucket, enough for a first search; all 64 if `exact`.
     """
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = np.dtype("<u8" if exact else "<u4")
-    packed = "bucket int, known boolean, key binary, flag binary, pos binary, doc binary, n binary"
+    packed = "bucket int, known boolean, key binary, flag binary, pos binary, doc binary, tag binary, n binary"
 
     def questions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
             batch = batch[batch["doc_id"].notna()].reset_index(drop=True)
-            ids = batch["doc_id"].to_numpy(np.int64)
+            ids = rows_of(batch)
             key, row, pos, flag = propose(batch)
             if not len(key):
                 continue
-            doc = ids[row]
+            doc = ids["doc"][row]
             known, speaks = answer(key, doc, flag)
             out = []
             if known.any():
                 at = np.flatnonzero(known)
-                at = at[np.argsort(doc[at], kind="stable")]
-                out.append(_pack(int(ids.sum() % buckets), True, np.empty(0, kind), flag[:0], doc[at], pos[at]))
+                at = at[np.lexsort((row[at], doc[at]))]
+                out.append((int(ids["doc"].sum() % buckets), True, b"", b"", packed_steps(pos[at]), *packed_rows(ids[row[at]])))
             asks = np.flatnonzero(~known | speaks)
             bucket = bucket_of(key[asks], buckets)
-            asks = asks[np.lexsort((doc[asks], bucket))]
+            asks = asks[np.lexsort((row[asks], doc[asks], bucket))]
             bucket = np.sort(bucket)
-            edges = np.searchsorted(bucket, np.arange(buckets + 1))
-            for b in np.flatnonzero(np.diff(edges)).tolist():
-                at = asks[edges[b] : edges[b + 1]]
-                out.append(_pack(b, False, key[at].astype(kind), flag[at], doc[at], pos[at]))
-            yield pd.DataFrame(out, columns=["bucket", "known", "key", "flag", "pos", "doc", "n"])
+            edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
+            for a, b in zip(edges.tolist(), edges[1:].tolist()):
+                at = asks[a:b]
+                out.append((int(bucket[a]), False, key[at].astype(kind).tobytes(), np.packbits(flag[at]).tobytes(),
+                            packed_steps(pos[at]), *packed_rows(ids[row[at]])))
+            yield pd.DataFrame(out, columns=["bucket", "known", "key", "flag", "pos", "doc", "tag", "n"])
 
     def answers(rows: pd.DataFrame) -> pd.DataFrame:
-        column = lambda name, of: np.frombuffer(b"".join(rows[name]), of)
-        places, n = [unpacked_steps(p) for p in rows["pos"]], column("n", "<u4")
+        places = [unpacked_steps(p) for p in rows["pos"]]
         pos = np.concatenate(places)
-        doc = np.repeat(column("doc", "<i8"), n)
+        who = np.concatenate([unpacked_rows(*r) for r in zip(rows["doc"], rows["tag"], rows["n"])])
         known = np.repeat(rows["known"].to_numpy(bool), [len(p) for p in places])
         found = known.copy()
-        key = column("key", kind)
+        key = np.frombuffer(b"".join(rows["key"]), kind)
         flag = [np.unpackbits(np.frombuffer(f, np.uint8), count=len(k) // kind.itemsize) for f, k in zip(rows["flag"], rows["key"])]
-        found[~known] = answer(key, doc[~known], np.concatenate(flag))[0]
-        return sent_home(doc[found], pos[found], buckets)
+        found[~known] = answer(key, who["doc"][~known], np.concatenate(flag))[0]
+        return sent_home(who[found], pos[found], buckets)
+
+    return gathered(met(small_batches(texts).mapInPandas(questions, packed), "bucket", buckets, answers), "marks", np.dtype("<u4"), buckets)
+
 
-    met = small_batches(texts).mapInPandas(questions, packed).groupBy("bucket").applyInPandas(answers, HOME)
-    return gathered(met, "marks", np.dtype("<u4"))
+def met(entries: DataFrame, by: str, buckets: int, answers: Callable, schema: str = "home int, docs binary, data binary") -> DataFrame:
+    """What `answers` makes of each bucket; every bucket is a task of its own."""
+    return entries.repartitionById(buckets, by).groupBy(by).applyInPandas(answers, schema)
 
 
-def sent_home(doc: np.ndarray, rows: np.ndarray, homes: int) -> pd.DataFrame:
+def sent_home(who: np.ndarray, data: np.ndarray, homes: int) -> pd.DataFrame:
     """What was found, packed in one row for each group of documents that it goes back to."""
-    home = ((doc.astype(np.uint64) * np.uint64(BASE)) >> np.uint64(32)).astype(np.int64) % homes
-    order = np.lexsort((doc, home))
-    home, doc, data = home[order], doc[order].astype("<i8").tobytes(), rows[order].tobytes()
+    home = ((who["doc"].astype(np.uint64) * np.uint64(BASE)) >> np.uint64(32)).astype(np.int64) % homes
+    order = np.lexsort((who["tag"], who["doc"], home))
+    home, who, data = home[order], who[order], data[order]
     edges = np.flatnonzero(np.r_[True, home[1:] != home[:-1], True]) if len(home) else np.zeros(1, np.int64)
-    width = rows.dtype.itemsize
-    found = [(int(home[a]), zlib.compress(doc[8 * a : 8 * b], 1), zlib.compress(data[width * a : width * b], 1)) for a, b in zip(edges.tolist(), edges[1:].tolist())]
+    found = [(int(home[a]), zlib.compress(who[a:b].tobytes(), 1), zlib.compress(data[a:b].tobytes(), 1)) for a, b in zip(edges.tolist(), edges[1:].tolist())]
     return pd.DataFrame(found, columns=["home", "docs", "data"])
 
 
-HOME = "home int, docs binary, data binary"
-
-
-def gathered(found: DataFrame, column: str, kind: np.dtype) -> DataFrame:
-    """(_id, `column`): all that was found for a document, packed in one value."""
+def gathered(found: DataFrame, column: str, kind: np.dtype, homes: int, tidy: Callable | None = None) -> DataFrame:
+    """(_id, _tag, `column`): all that was found for a document, packed in one value, first put in shape by `tidy`."""
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        doc, data = (np.frombuffer(b"".join(map(zlib.decompress, rows[c])), k) for c, k in (("docs", "<i8"), ("data", kind)))
-        ids, packed = split_by_document(doc, data)
-        return pd.DataFrame({"_id": ids, column: packed})
+        who, data = (np.frombuffer(b"".join(map(zlib.decompress, rows[c])), k) for c, k in (("docs", ROW), ("data", kind)))
+        if tidy:
+            who, data = tidy(who, data)
+        order = np.lexsort((who["tag"], who["doc"]))
+        who, packed = who[order], data[order].tobytes()
+        new = np.flatnonzero(np.r_[True, who[1:] != who[:-1]][: len(who)])
+        bounds = (np.r_[new, len(who)] * kind.itemsize).tolist()
+        return pd.DataFrame({
+            "_id": who["doc"][new], "_tag": who["tag"][new].astype(np.int64), column: [packed[a:b] for a, b in zip(bounds, bounds[1:])]})
 
-    return found.groupBy("home").applyInPandas(join, f"_id long, {column} binary")
+    return met(found, "home", homes, join, f"_id long, _tag long, {column} binary")
 
 
 def marked(texts: DataFrame, marks: DataFrame) -> DataFrame:
     """Texts with their marks. All texts stay, so that Spark shuffles them once for all steps."""
-    return texts.join(marks, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    return texts.join(marks, (F.col("doc_id") == F.col("_id")) & (F.col("tag") == F.col("_tag")), "left").drop("_id", "_tag")
 
 
-def seeds(part: Part, window: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places chosen by content so that every `window` units hold one: runs of `seed` units of least hash.
+def stretches(part: Part, window: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring windows that have the same least seed: the first one, their number, and the seed's hash.
 
-    Two texts that share a window choose the same place in it. Also returns the
-    hash of every run and the least hash of every window (0 across texts).
+    A seed is a run of `seed` units. Equal windows have the same least one, so
+    texts that share a window have stretches of the same hash. Text that repeats
+    itself is cut into stretches no longer than others.
     """
     width = window - seed + 1
-    h = part.hashes(seed)
-    least = sliding(np.minimum, h, width)
-    least = np.where(part.inside(window), least, np.uint64(0))
-    if not len(least):
-        return np.empty(0, np.int64), h, least
-    edge = np.zeros(width - 1, np.uint64)
-    most = sliding(np.maximum, np.concatenate([edge, least, edge]), width)
-    return np.flatnonzero(most == h), h, least
+    h = sliding(np.minimum, part.hashes(seed), width)
+    inside = part.inside(window)
+    first = np.flatnonzero(np.r_[True, (h[1:] != h[:-1]) | (inside[1:] != inside[:-1])][: len(h)])
+    size = np.diff(np.r_[first, len(h)])[inside[first]]
+    first = first[inside[first]]
+    pieces = -(-size // width)
+    done = width * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    first = np.repeat(first, pieces) + done
+    return first, np.minimum(np.repeat(size, pieces) - done, width), h[first]
 
 
 def propose_seeds(window: int, seed: int, words: bool) -> Callable:
+    """Proposes the seed of every stretch, at the stretch's first window."""
+
     def propose(batch: pd.DataFrame) -> tuple[np.ndarray, ...]:
         found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
         for part in parts(encoded(batch["text"]), words, window - 1):
-            at, h, _ = seeds(part, window, seed)
-            found.append((h[at], *part.locate(at)))
+            at, _, h = stretches(part, window, seed)
+            found.append((h, *part.locate(at)))
         key, row, pos = map(np.concatenate, zip(*found))
         return key, row, pos, np.zeros(len(key), np.uint8)
 

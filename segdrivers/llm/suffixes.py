@@ -15,10 +15,11 @@ again in each bucket, so thousands of copies sort no more than one.
 At the edge of a passage, each document that has it gives another run with the
 same seed. Seeds of very many documents, found in a sample, are therefore too
 coarse to meet by: their runs are taken apart into single windows, which meet by
-their own hash, and each batch of documents sends an equal window once.
+their own hash, and each batch of documents sends an equal window once. How many
+documents are that many grows with the corpus, so the list of these seeds does not.
 
-Null and empty texts have no bytes. Rows that share a doc_id never count as
-earlier than each other; rows without one are left whole, and none is compared
+Null and empty texts have no bytes. Rows that share a doc_id are each judged by
+their own text and never count as earlier than each other; rows without one are left whole, and none is compared
 with them. An empty table gives an empty result.
 """
 
@@ -38,12 +39,14 @@ from segdrivers.session import small_batches
 LENGTH = 50
 SEED_BYTES = 20
 DIVERSE = -1
+#: How hard runs are compressed for the shuffle: they overlap, so it pays.
+RUN_LEVEL = 4
 #: Suffixes sorted at once, about.
 SUFFIXES = 1 << 16
-#: Documents that may share a seed, about, before its runs are taken apart.
-CROWD = 1000
-#: The sample that finds such seeds: documents of a small corpus, share of a large one, and documents that it needs of a seed.
-SAMPLE, SAMPLE_SHARE, SAMPLE_LEAST = 20_000, 0.001, 8
+#: Documents that may share a seed, about, before its runs are taken apart: a number, or a share of a large corpus.
+CROWD, CROWD_SHARE = 1000, 1e-5
+#: The sample that finds such seeds: its documents in a small corpus, and those that it has of a seed at the limit.
+SAMPLE, SAMPLE_LEAST = 20_000, 20
 
 #: An occurrence of a repeat: where it is, how long, and where the repeat occurs first.
 SPAN = np.dtype([("start", "<i4"), ("length", "<i4"), ("first_doc", "<i8"), ("first_start", "<i4")])
@@ -104,22 +107,22 @@ def _spans(at: np.ndarray, first: np.ndarray, length: np.ndarray, doc: np.ndarra
     return out
 
 
-def joined(doc: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Documents and spans, where pieces that touch and go on in the same first document are one span."""
+def joined(who: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and spans, where pieces that touch and go on in the same first document are one span."""
     shift = spans["first_start"].astype(np.int64) - spans["start"]
-    order = np.lexsort((spans["start"], shift, spans["first_doc"], doc))
-    doc, spans, shift = doc[order], spans[order], shift[order]
-    if not len(doc):
-        return doc, spans
-    other = np.r_[True, (doc[1:] != doc[:-1]) | (spans["first_doc"][1:] != spans["first_doc"][:-1]) | (shift[1:] != shift[:-1])]
+    order = np.lexsort((spans["start"], shift, spans["first_doc"], who["tag"], who["doc"]))
+    who, spans, shift = who[order], spans[order], shift[order]
+    if not len(who):
+        return who, spans
+    other = np.r_[True, (who[1:] != who[:-1]) | (spans["first_doc"][1:] != spans["first_doc"][:-1]) | (shift[1:] != shift[:-1])]
     # each group lies behind the one before it, so that one running maximum serves all
     base = np.cumsum(other) << 32
     start = base + spans["start"]
     end = np.maximum.accumulate(start + spans["length"])
     new = np.flatnonzero(other | np.r_[True, start[1:] > end[:-1]])
     out = spans[new]
-    out["length"] = end[np.r_[new[1:], len(doc)] - 1] - start[new]
-    return doc[new], out
+    out["length"] = end[np.r_[new[1:], len(who)] - 1] - start[new]
+    return who[new], out
 
 
 def _repeats_among(key: np.ndarray, run: list[bytes], doc: np.ndarray, start: np.ndarray, least: int) -> pd.DataFrame:
@@ -175,11 +178,15 @@ def _scanned(some: np.ndarray, run: list[bytes], doc: np.ndarray, start: np.ndar
 
 
 def crowded_seeds(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYTES) -> np.ndarray:
-    """Hashes of the seeds that more than about CROWD documents have.
+    """Hashes of the seeds that very many documents have.
 
-    The sample decides only how runs meet, never what is found.
+    The sample decides only how runs meet, never what is found. Each of these seeds
+    has a document in 100,000 or more, so that their number has a bound: 100,000 times
+    the seeds of an average document.
     """
-    share = min(1.0, max(SAMPLE / max(texts.count(), 1), SAMPLE_SHARE))
+    n = max(texts.count(), 1)
+    crowd = max(CROWD, CROWD_SHARE * n)
+    share = min(1.0, max(SAMPLE / n, SAMPLE_LEAST / crowd))
     propose = repeats.propose_seeds(least, seed, False)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -190,7 +197,7 @@ def crowded_seeds(texts: DataFrame, least: int = LENGTH, seed: int = SEED_BYTES)
 
     some = texts.select("doc_id", "text").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     counted = small_batches(some.filter("doc_id is not null")).mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    found = counted.filter(F.col("n") >= max(SAMPLE_LEAST, CROWD * share)).select("key").collect()
+    found = counted.filter(F.col("n") >= crowd * share).select("key").collect()
     return np.sort(np.array([r.key for r in found], np.int64).view(np.uint64))
 
 
@@ -204,84 +211,76 @@ def _windows_apart(run: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray
     return key, of, offset
 
 
-def meeting_runs(texts: DataFrame, crowded: np.ndarray, least: int = LENGTH, seed: int = SEED_BYTES) -> DataFrame:
+def meeting_runs(texts: DataFrame, crowded: np.ndarray, buckets: int, least: int = LENGTH, seed: int = SEED_BYTES) -> DataFrame:
     """Different runs of each batch of marked texts, packed by the bucket where they meet, and what the batch settles itself."""
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = least - seed + 1
     crowd = texts.sparkSession.sparkContext.broadcast(crowded)
-    packed = "bucket int, key binary, doc binary, start binary, size binary, runs binary, spans binary"
-
-    def runs(part: repeats.Part, marks: list[np.ndarray]):
-        """Windows whose least seed is marked, joined to runs: (seed's hash, place, length)."""
-        chosen, h, at_least = repeats.seeds(part, least, seed)
-        chosen = chosen[part.marked(marks, 0, 0)[chosen]]
-        padded = np.concatenate([np.zeros(width - 1, np.uint64), at_least, np.zeros(width - 1, np.uint64)])
-        windows = np.lib.stride_tricks.sliding_window_view(padded, width)[chosen] == h[chosen][:, None]
-        first, last = windows.argmax(axis=1), width - 1 - windows[:, ::-1].argmax(axis=1)
-        return h[chosen], chosen - width + 1 + first, last - first + least
-
-    def settle(run: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Runs to ask for, and the documents and spans of those that an earlier document of the batch has."""
+    packed = "bucket int, key binary, doc binary, tag binary, n binary, start binary, size binary, runs binary, spans binary"
+
+    def settle(run: list[bytes], who: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs to ask for, and the rows and spans of those that an earlier document of the batch has."""
+        doc = who["doc"]
         _, first = _equal_runs(run, doc, start)
         again = np.flatnonzero(doc[first] != doc)
         length = np.array([len(run[i]) for i in again.tolist()], np.int64)
-        return np.flatnonzero(doc[first] == doc), doc[again], _spans(again, first[again], length, doc, start)
+        return np.flatnonzero(doc[first] == doc), who[again], _spans(again, first[again], length, doc, start)
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in repeats.slices(batches):
-            marks = [repeats.unpack(m) for m in batch["marks"]]
-            some = [i for i, m in enumerate(marks) if len(m)]
-            if not some:
+            batch = batch[batch["marks"].notna()]
+            if not len(batch):
                 continue
-            ids = batch["doc_id"].iloc[some].to_numpy(np.int64)
+            marks, ids = [repeats.unpack(m) for m in batch["marks"]], repeats.rows_of(batch)
             keys, run, rows, starts = [], [], [], []
-            for part in repeats.parts(repeats.encoded(batch["text"].iloc[some]), False, least - 1):
-                key, place, length = runs(part, [marks[i] for i in some])
-                data = part.data.tobytes()
-                run += [data[a:b] for a, b in zip(place.tolist(), (place + length).tolist())]
+            for part in repeats.parts(repeats.encoded(batch["text"]), False, least - 1):
+                place, n, key = repeats.stretches(part, least, seed)
+                asked = part.marked(marks, 0, 0)[place]
+                place, n, data = place[asked], n[asked], part.data.tobytes()
+                run += [data[a:b] for a, b in zip(place.tolist(), (place + n + least - 1).tolist())]
                 row, start = part.locate(place)
-                keys.append(key), rows.append(row), starts.append(start)
-            key, doc, start = np.concatenate(keys), ids[np.concatenate(rows)], np.concatenate(starts)
-            asks, later, found = settle(run, doc, start)
+                keys.append(key[asked]), rows.append(row), starts.append(start)
+            key, who, start = np.concatenate(keys), ids[np.concatenate(rows)], np.concatenate(starts)
+            asks, later, found = settle(run, who, start)
             apart = np.isin(key[asks], crowd.value)
             if apart.any():
                 whole, split = asks[~apart], asks[apart]
                 own, of, offset = _windows_apart([run[i] for i in split.tolist()], least)
                 of = split[of]
                 windows = [run[i][a : a + least] for i, a in zip(of.tolist(), offset.tolist())]
-                one, later_too, found_too = settle(windows, doc[of], start[of] + offset)
+                one, later_too, found_too = settle(windows, who[of], start[of] + offset)
                 later, found = joined(np.concatenate([later, later_too]), np.concatenate([found, found_too]))
                 run = [run[i] for i in whole.tolist()] + [windows[i] for i in one.tolist()]
-                key, doc = np.concatenate([key[whole], own[one]]), np.concatenate([doc[whole], doc[of[one]]])
+                key, who = np.concatenate([key[whole], own[one]]), np.concatenate([who[whole], who[of[one]]])
                 start = np.concatenate([start[whole], start[of[one]] + offset[one]])
                 asks = np.arange(len(run))
-            size = np.array([len(r) for r in run], "<u2")
-            settled = (zlib.compress(x.tobytes(), 1) for x in (later.astype("<i8"), found))
-            out = [(int(ids.sum() % buckets), b"", next(settled), b"", b"", b"", next(settled))]
+            size = np.array([len(r) for r in run], np.uint8)
+            out = [(int(ids["doc"].sum() % buckets), b"", zlib.compress(later.tobytes(), 1), b"", b"", b"", b"", b"", zlib.compress(found.tobytes(), 1))]
             bucket = repeats.bucket_of(key[asks], buckets)
-            asks = asks[np.argsort(bucket, kind="stable")]
-            edges = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
-            for b in np.flatnonzero(np.diff(edges)).tolist():
-                at = asks[edges[b] : edges[b + 1]]
-                out.append((b, key[at].tobytes(), doc[at].astype("<i8").tobytes(), start[at].astype("<u4").tobytes(),
-                            size[at].tobytes(), zlib.compress(b"".join([run[i] for i in at.tolist()]), 1), None))
-            yield pd.DataFrame(out, columns=["bucket", "key", "doc", "start", "size", "runs", "spans"])
+            asks = asks[np.lexsort((start[asks], who["tag"][asks], who["doc"][asks], bucket))]
+            bucket = np.sort(bucket)
+            edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True]) if len(bucket) else np.zeros(1, np.int64)
+            for a, b in zip(edges.tolist(), edges[1:].tolist()):
+                at = asks[a:b]
+                # runs meet by half of the hash: what else has it is told apart by its bytes
+                out.append((int(bucket[a]), key[at].astype("<u4").tobytes(), *repeats.packed_rows(who[at]), repeats.packed_steps(start[at]),
+                            size[at].tobytes(), zlib.compress(b"".join([run[i] for i in at.tolist()]), RUN_LEVEL), None))
+            yield pd.DataFrame(out, columns=["bucket", "key", "doc", "tag", "n", "start", "size", "runs", "spans"])
 
     return texts.mapInPandas(spread, packed)
 
 
-def repeated_strings(texts: DataFrame, crowded: np.ndarray, least: int = LENGTH, seed: int = SEED_BYTES) -> DataFrame:
-    """(_id, spans): what each document shares with others, packed as SPAN.
+def repeated_strings(texts: DataFrame, crowded: np.ndarray, buckets: int, least: int = LENGTH, seed: int = SEED_BYTES) -> DataFrame:
+    """(_id, _tag, spans): what each document shares with others, packed as SPAN.
 
-    Long repeats come in overlapping pieces, each no longer than a run.
+    Pieces of a long repeat are one span as long as they have the same first document.
     """
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def scan(rows: pd.DataFrame) -> pd.DataFrame:
         settled = rows[rows["spans"].notna()]
         rows = rows[rows["spans"].isna()]
         column = lambda name, of: np.frombuffer(b"".join(rows[name]), of)
-        key, doc, start, size = column("key", "<u8"), column("doc", "<i8"), column("start", "<u4").astype(np.int64), column("size", "<u2")
+        who = np.concatenate([np.empty(0, repeats.ROW), *[repeats.unpacked_rows(*r) for r in zip(rows["doc"], rows["tag"], rows["n"])]])
+        start = np.concatenate([np.empty(0, np.int64), *[repeats.unpacked_steps(x).astype(np.int64) for x in rows["start"]]])
+        key, doc, size = column("key", "<u4"), who["doc"], column("size", np.uint8)
         text, ends = b"".join(map(zlib.decompress, rows["runs"])), np.cumsum(size, dtype=np.int64).tolist()
         run = [text[a:b] for a, b in zip([0, *ends], ends)]
         different, first = _equal_runs(run, doc, start)
@@ -290,18 +289,18 @@ def repeated_strings(texts: DataFrame, crowded: np.ndarray, least: int = LENGTH,
         shared = _repeats_among(key[different], [run[i] for i in different.tolist()], doc[different], start[different], least)
         # what a run shares with others holds wherever its first document has it; later documents repeat all of it
         own = np.flatnonzero(doc[first] == doc)
-        places = pd.DataFrame({"run": np.searchsorted(different, first[own]), "doc": doc[own], "start": start[own]})
+        places = pd.DataFrame({"run": np.searchsorted(different, first[own]), "at": own, "start": start[own]})
         shared = places.merge(shared, on="run")
-        docs, spans = shared["doc"].to_numpy(), np.empty(len(shared), SPAN)
+        spans = np.empty(len(shared), SPAN)
         spans["start"] = shared["start"] + shared["offset"]
         for name in ("length", "first_doc", "first_start"):
             spans[name] = shared[name]
-        before = [np.frombuffer(b"".join(map(zlib.decompress, settled[c])), k) for c, k in (("doc", "<i8"), ("spans", SPAN))]
-        return repeats.sent_home(
-            np.concatenate([before[0], doc[again], docs]), np.concatenate([before[1], found, spans]), buckets)
+        before = [np.frombuffer(b"".join(map(zlib.decompress, settled[c])), k) for c, k in (("doc", repeats.ROW), ("spans", SPAN))]
+        whose = who[shared["at"].to_numpy(np.int64)]
+        return repeats.sent_home(*joined(np.concatenate([before[0], who[again], whose]), np.concatenate([before[1], found, spans])), buckets)
 
-    met = meeting_runs(texts, crowded, least, seed).groupBy("bucket").applyInPandas(scan, repeats.HOME)
-    return repeats.gathered(met, "spans", SPAN)
+    found = repeats.met(meeting_runs(texts, crowded, buckets, least, seed), "bucket", buckets, scan)
+    return repeats.gathered(found, "spans", SPAN, buckets, joined)
 
 
 def removed_spans(doc_id: int, spans: bytes | None) -> list[tuple[int, int]]:
@@ -321,13 +320,14 @@ def removed_spans(doc_id: int, spans: bytes | None) -> list[tuple[int, int]]:
 
 def with_spans(texts: DataFrame, least: int = LENGTH) -> DataFrame:
     """Texts with the `spans` of their repeats (see SPAN), null if they have none."""
-    near = repeats.ask(texts, repeats.propose_seeds(least, SEED_BYTES, False), repeats.in_several)
-    return repeats.marked(texts, repeated_strings(repeats.marked(texts, near), crowded_seeds(texts, least), least))
+    buckets = repeats.bucket_count(texts)
+    near = repeats.ask(texts, repeats.propose_seeds(least, SEED_BYTES, False), repeats.in_several, buckets)
+    return repeats.marked(texts, repeated_strings(repeats.marked(texts, near), crowded_seeds(texts, least), buckets, least))
 
 
 def cut_repeated_strings(docs: DataFrame, least: int = LENGTH) -> DataFrame:
     """(doc_id, n_bytes, removed, kept): the ranges removed from each document and the bytes left."""
-    texts = docs.select("doc_id", "text")
+    texts = repeats.tagged(docs.select("doc_id", "text"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -351,7 +351,7 @@ def drop_repeated_strings(docs: DataFrame, least: int = LENGTH) -> DataFrame:
     """
     # other names, so that no column of `docs` can clash with those added here
     names = {c: c if c in ("doc_id", "text") else f"own_{i}" for i, c in enumerate(docs.columns)}
-    texts = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()])
+    texts = repeats.tagged(docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]))
 
     @F.pandas_udf("string")
     def cut(ids: pd.Series, given: pd.Series, spans: pd.Series) -> pd.Series:

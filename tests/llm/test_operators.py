@@ -80,11 +80,12 @@ def test_passage_of_very_many_documents(spark):
     shared = words(1, 40)
     texts = {i: f"{words(2 * i + 10, 12)} {shared} {words(2 * i + 11, 12)}" for i in range(3000)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
-    near = repeats.marked(docs, repeats.ask(docs, repeats.propose_seeds(50, 20, False), repeats.in_several))
+    tagged = repeats.tagged(docs)
+    near = repeats.marked(tagged, repeats.ask(tagged, repeats.propose_seeds(50, 20, False), repeats.in_several, 4))
 
     def most_runs_that_meet(crowded):
-        met = suffixes.meeting_runs(near, crowded).filter("spans is null").select("key").collect()
-        return max(Counter(k for r in met for k in np.frombuffer(r.key, "<u8").tolist()).values())
+        met = suffixes.meeting_runs(near, crowded, 4).filter("spans is null").select("key").collect()
+        return max(Counter(k for r in met for k in np.frombuffer(r.key, "<u4").tolist()).values())
 
     assert most_runs_that_meet(np.empty(0, np.uint64)) > suffixes.CROWD
     assert most_runs_that_meet(suffixes.crowded_seeds(docs)) < suffixes.CROWD
@@ -94,6 +95,29 @@ def test_passage_of_very_many_documents(spark):
         assert bytes(r.kept) == bytes(b for b, g in zip(data, covered(data, 50, first, r.doc_id)) if not g)
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    from segdrivers.llm import passages, suffixes
+
+    shared = words(1, 70)
+    rows = [(1, shared), (2, words(2, 40) + " " + shared), (2, words(3, 300)), (2, shared + " " + words(3, 60)), (3, words(3, 300))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    first = first_seen(rows, str.encode, 50)
+    expected = [(i, bytes(b for b, g in zip(t.encode(), covered(t.encode(), 50, first, i)) if not g)) for i, t in rows]
+    assert sorted((r.doc_id, bytes(r.kept)) for r in suffixes.cut_repeated_strings(docs).collect()) == sorted(expected)
+    first = first_seen(rows, str.split, 50)
+    expected = [(i, " ".join(w for w, g in zip(t.split(), covered(t.split(), 50, first, i)) if not g)) for i, t in rows]
+    assert sorted((r.doc_id, r.text) for r in passages.drop_repeated_passages(docs).collect()) == sorted(expected)
+
+
+def test_long_text_that_repeats_itself_has_few_stretches():
+    import pandas as pd
+
+    from segdrivers.llm import repeats
+
+    key, _, pos, _ = repeats.propose_seeds(50, 20, False)(pd.DataFrame({"text": ["a" * 3_000_000]}))
+    assert len(key) <= 3_000_000 / 31 + 100 and len(np.unique(key)) == 1 and np.diff(pos).max() == 31
+
+
 def test_repeated_passages(docs, rows, nothing):
     from segdrivers.llm import passages
 
@@ -197,7 +221,11 @@ def test_mixing(docs, nothing):
         assert all(r.taken <= 3 * r["size"] for r in own)
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(r.taken for r in found)
+    texts = {r.text for r in docs.collect()}
+    taken = [r.text for r in mixed.collect()]
+    assert set(taken) <= texts
+    # each source is one shard here, whose quota may end within one document
+    assert abs(sum(len(t.encode().split()) for t in taken) - sum(r.taken for r in found)) <= len({r.source for r in found}) * 2500
     assert mixing.mix(nothing).count() == 0
 
 
