@@ -372,6 +372,8 @@ def drop_repeated_strings(docs: DataFrame, least: int = LENGTH) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
+    # the filter below would otherwise have every text cut twice, by two Python workers per task
+    cut = cut.asNondeterministic()
     left = F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut("doc_id", "text", "spans"))
     found = with_spans(texts, least).withColumn("left", left)
     return found.filter("left is not null or text is null").select(
