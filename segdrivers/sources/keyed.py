@@ -1,17 +1,19 @@
 """Response tables that hold one row per key and are brought up to date batch by batch.
 
-Rows are stored by range of their key. A batch is combined with the rows of the
-ranges that it touches, and these ranges are written anew; as sheets get their
-ids in order, a day's deliveries touch few of them. A small table of commits
-then names the current version of each range. Until that is written, readers
-see the table as it was before, so a job may stop anywhere and run again.
+A table is plain Parquet, partitioned by range of the key. A batch is combined
+with the stored rows of the ranges that it touches, and Spark's dynamic
+partition overwrite replaces these ranges. As sheets get their ids in order, a
+day's deliveries touch few of them.
 
-A batch with a name is merged once: a replay finds its name and changes nothing.
+A stream that stops during a batch runs the same batch again. `merge` is for
+batches that may be combined twice, as when the newest version of a sheet wins.
+`merge_once` is for those that add to what is stored: rows keep the name of the
+batch that changed them last, and the same batch leaves them as they are. A
+table is kept by one of the two.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -19,9 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segdrivers.session import materialize
+
 #: Ids in one range.
 RANGE = 5_000_000
-COMMITS = "key_range long, version string, step long, batch string"
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def _range_of(key: str, schema: T.StructType) -> Column:
@@ -31,45 +36,62 @@ def _range_of(key: str, schema: T.StructType) -> Column:
     return F.coalesce(F.floor(F.col(key) / RANGE), F.lit(-1)).cast("long")
 
 
-def _commits(spark: SparkSession, path: str) -> DataFrame:
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a table, those of deleted keys too; none if nothing has been merged yet."""
+    full = T.StructType(list(schema.fields)).add("deleted", "boolean").add("merged_by", "string").add("key_range", "long")
     try:
-        return spark.read.schema(COMMITS).parquet(f"{path}/commits")
-    except AnalysisException as error:  # nothing has been merged yet
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], COMMITS)
+            return spark.createDataFrame([], full)
         raise
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table's current rows; none if nothing has been merged yet."""
-    commits = _commits(spark, path)
-    if commits.isEmpty():
-        return spark.createDataFrame([], schema)
-    current = commits.groupBy("key_range").agg(F.max_by("version", "step").alias("version"))
-    placed = T.StructType([*schema.fields, T.StructField("version", T.StringType()), T.StructField("key_range", T.LongType())])
-    # one row per range, so Spark reads only the folders that are current
-    return spark.read.schema(placed).parquet(f"{path}/rows").join(F.broadcast(current), ["key_range", "version"]).select(*schema.names)
-
-
-def merge(
-    path: str, schema: T.StructType, key: str, batch: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame], name: str | None = None,
-) -> None:
+    """The table's rows."""
+    return _stored(spark, path, schema).filter("NOT deleted").select(*schema.names)
+
+
+def _touched(path: str, schema: T.StructType, key: str, batch: DataFrame) -> DataFrame:
+    ranges = batch.select(_range_of(key, schema).alias("key_range")).distinct()
+    return _stored(batch.sparkSession, path, schema).join(F.broadcast(ranges), "key_range", "left_semi")
+
+
+def _replace(path: str, schema: T.StructType, key: str, rows: DataFrame) -> None:
+    # computed in full before the ranges that it was made from are replaced
+    rows = materialize(rows.select(*schema.names, "deleted", "merged_by", _range_of(key, schema).alias("key_range")))
+    rows.hint("rebalance", "key_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "key_range").parquet(path)
+
+
+def add_new(path: str, schema: T.StructType, key: str, rows: DataFrame) -> None:
+    """Add rows whose keys the table has never had; all others stay as they are."""
+    new = materialize(rows.join(_stored(rows.sparkSession, path, schema).select(key), key, "left_anti").select(*schema.names))
+    none = F.lit(None).cast("string").alias("merged_by")
+    _replace(path, schema, key, _touched(path, schema, key, new).drop("key_range").unionByName(new.select("*", F.lit(False).alias("deleted"), none)))
+
+
+def merge(path: str, schema: T.StructType, key: str, batch: DataFrame, combine: Combine) -> None:
     """Replace the rows of the ranges that `batch` touches by `combine(stored rows, batch)`.
 
-    `combine` returns one row per key. Rows that it leaves out are deleted.
+    `combine` returns one row for every key of both, the same again if the batch comes twice.
+    """
+    stored = _touched(path, schema, key, batch).select(*schema.names)
+    none = F.lit(None).cast("string").alias("merged_by")
+    _replace(path, schema, key, combine(stored, batch).select("*", F.lit(False).alias("deleted"), none))
+
+
+def merge_once(path: str, schema: T.StructType, key: str, batch: DataFrame, combine: Combine, name: str) -> None:
+    """As `merge`, for changes that must not be made twice: a replay of the last batch, known by its name, changes nothing.
+
+    Keys that `combine` leaves out are deleted for good: later batches don't bring them back. No key may be null.
     """
-    spark = batch.sparkSession
-    commits = _commits(spark, path)
-    last, known = commits.agg(F.max("step"), F.coalesce(F.bool_or(F.col("batch") == F.lit(name)), F.lit(False))).first()
-    if known:
-        return
-    touched = batch.select(_range_of(key, schema).alias("key_range")).distinct()
-    stored = read(spark, path, schema).withColumn("key_range", _range_of(key, schema))
-    stored = stored.join(F.broadcast(touched), "key_range", "left_semi").select(*schema.names)
-    version = uuid.uuid4().hex
-    rows = combine(stored, batch).select(*schema.names).withColumn("key_range", _range_of(key, schema))
-    rows.hint("rebalance", "key_range").write.partitionBy("key_range").parquet(f"{path}/rows/version={version}")
-    touched.select(
-        "key_range", F.lit(version).alias("version"), F.lit((last or 0) + 1).cast("long").alias("step"), F.lit(name).cast("string").alias("batch"),
-    ).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    before = _touched(path, schema, key, batch)
+    settled = F.col("deleted") | F.col("merged_by").eqNullSafe(F.lit(name))
+    new = batch.join(before.filter(settled).select(key), key, "left_anti")
+    stored = before.filter(~settled)
+    names = new.select(key).distinct().withColumn("merged_by", F.lit(name))
+    rows = combine(stored.select(*schema.names), new).withColumn("deleted", F.lit(False)).join(names, key, "left")
+    gone = stored.join(rows.select(key), key, "left_anti").withColumn("deleted", F.lit(True))
+    columns = [*schema.names, "deleted", "merged_by"]
+    _replace(path, schema, key, rows.select(*columns).unionByName(gone.select(*columns)).unionByName(before.filter(settled).select(*columns)))
