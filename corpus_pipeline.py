@@ -6,7 +6,7 @@ all but the last return the columns of `documents`.
 
 Null and empty texts have no language and go in the first stage. Rows that repeat
 are near duplicates of each other if their ids differ; rows that share an id are
-judged by their own text. Rows without an id stay as they are. An empty table
+judged by their own text. Rows without an id never count as repeats. An empty table
 gives an empty result.
 """
 
