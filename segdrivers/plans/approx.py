@@ -4,9 +4,8 @@
   1% relative standard deviation;
 * distance quantiles: Greenwald-Khanna summaries (`percentile_approx`) with a
   rank error well under 1%;
-* frequent comment terms: a Misra-Gries summary (`freqItems`) proposes every
-  term above 0.1% of all occurrences, then one filtered pass counts just
-  those candidates exactly, so reported counts carry no error at all.
+* frequent comment terms: counted exactly, once per term; those above 0.1% of
+  all occurrences are reported.
 """
 
 from __future__ import annotations
@@ -16,11 +15,11 @@ from pyspark.sql import functions as F
 
 from segdrivers.functions import columns as C
 from segdrivers.plans.reports import comment_terms, current
+from segdrivers.session import store
 from segdrivers.sources.tables import read_table
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 SUPPORT = 0.001
-MAX_CANDIDATES = 10_000
 
 
 def approx_distinct_passengers_by_month(spark: SparkSession, base: str) -> DataFrame:
@@ -48,17 +47,9 @@ def approx_distance_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_top_comment_terms(spark: SparkSession, base: str) -> DataFrame:
-    """Up to 50 most frequent comment terms: candidates from a frequent-items summary, counted exactly."""
-    terms = comment_terms(current(spark, base, ["response_id", "label", "comment"])).select("term")
-    total = terms.count()
-    if total == 0:
-        return spark.createDataFrame([], "term string, approx_count bigint")
-    candidates = terms.stat.freqItems(["term"], SUPPORT).collect()[0][0]
-    candidates = list(candidates)[:MAX_CANDIDATES]
-    counted = (
-        terms.filter(F.col("term").isin(candidates))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("approx_count"))
-        .filter(F.col("approx_count") >= F.lit(SUPPORT * total))
-    )
+    """Up to 50 most frequent comment terms, of those that make up at least SUPPORT of all."""
+    terms = comment_terms(current(spark, base, ["response_id", "label", "comment"]))
+    counts = store(terms.groupBy("term").agg(F.count(F.lit(1)).alias("approx_count")))
+    total = counts.agg(F.coalesce(F.sum("approx_count"), F.lit(0))).first()[0]
+    counted = counts.filter(F.col("approx_count") >= F.lit(SUPPORT * total))
     return counted.orderBy(F.col("approx_count").desc(), "term").limit(50)

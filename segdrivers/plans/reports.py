@@ -18,6 +18,7 @@ from segdrivers.operators.prefix import cumulative_sums
 from segdrivers.operators.segments import tag_nine
 from segdrivers.plans.profiles import with_profile_at_submission
 from segdrivers.schema import RATING_COLUMNS
+from segdrivers.session import store
 from segdrivers.sources.current import current_versions, first_receipts, with_typed
 from segdrivers.sources.tables import read_table
 
@@ -575,9 +576,9 @@ def response_latency_percentiles(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, "survey_responses").select("response_id", "channel", "submitted_at", "received_at")
     )
     latency = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) / F.lit(60_000_000.0)
-    counts = first.groupBy(_unknown("channel").alias("channel"), latency.alias("latency")).agg(
+    counts = store(first.groupBy(_unknown("channel").alias("channel"), latency.alias("latency")).agg(
         F.count(F.lit(1)).alias("c")
-    )
+    ))
     cum = cumulative_sums(counts, ["channel"], "latency", ["c"])
     totals = counts.groupBy("channel").agg(F.sum("c").alias("n"), F.max("latency").alias("max_latency"))
     j = cum.join(F.broadcast(totals), "channel")

@@ -47,7 +47,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not (sc.master or "").startswith("local["):
+        if not configured and (sc.master or "").split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="segdrivers-checkpoint-"))
     return sc.getCheckpointDir()
