@@ -138,5 +138,11 @@ def month_text(ts: str | Column) -> Column:
     return F.date_format(in_utc(ts), "yyyy-MM")
 
 
+def month_number(ts: str | Column) -> Column:
+    """UTC months since year 0, so that neighbouring months differ by one."""
+    utc = in_utc(ts)
+    return F.year(utc) * 12 + F.month(utc) - 1
+
+
 def or_unknown(c: str | Column) -> Column:
     return F.coalesce(_col(c), F.lit("unknown"))

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segdrivers.functions import columns as C
@@ -35,12 +35,6 @@ CONTEXT = ["arrival_delay_min", "distance", "is_business"]
 # ---------------------------------------------------------------- over time
 
 
-def _month_number(ts: str) -> Column:
-    """UTC months since year 0, so that neighbouring months differ by one."""
-    utc = C.in_utc(ts)
-    return F.year(utc) * 12 + F.month(utc) - 1
-
-
 def backtest_rows(responses: DataFrame) -> tuple[DataFrame, list[str]]:
     """Tagged rows of a study with one segment per month, and the months.
 
@@ -56,9 +50,9 @@ def backtest_rows(responses: DataFrame) -> tuple[DataFrame, list[str]]:
         .select(
             "response_id", "label", *FEATURES,
             F.col("replaced_at").isNull().alias("is_current"),
-            _month_number("submitted_at").alias("submitted"),
-            (F.greatest(_month_number("submitted_at"), _month_number("received_at")) + 1).alias("known_from"),
-            _month_number("replaced_at").alias("known_to"),
+            C.month_number("submitted_at").alias("submitted"),
+            (F.greatest(C.month_number("submitted_at"), C.month_number("received_at")) + 1).alias("known_from"),
+            C.month_number("replaced_at").alias("known_to"),
         )
     )
     tested = versions.filter("is_current")
