@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -23,7 +24,9 @@ STARTS = 6
 def _nearest(rows: DataFrame, groups: int, starts: int) -> DataFrame:
     """`rows` with `group`, the number of the nearest centre of the best k-means model."""
     points = store(VectorAssembler(inputCols=X, outputCol="features").transform(rows))
-    models = [KMeans(k=groups, seed=seed, maxIter=100, tol=1e-6, predictionCol="group").fit(points) for seed in range(starts)]
+    fit = lambda seed: KMeans(k=groups, seed=seed, maxIter=100, tol=1e-6, predictionCol="group").fit(points)
+    with ThreadPoolExecutor(starts) as pool:
+        models = list(pool.map(fit, range(starts)))
     return min(models, key=lambda m: m.summary.trainingCost).transform(points).drop("features")
 
 
