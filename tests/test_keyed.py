@@ -65,3 +65,24 @@ def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, scratch_dir):
     with pytest.raises(Exception, match="stopped"):
         keyed.merge(scratch_dir, SCHEMA, "id", batch, broken)
     assert _rows(spark, scratch_dir) == [(1, "a"), (2, "b")]
+
+
+def test_a_merge_writes_only_the_keys_that_it_changes(spark, scratch_dir):
+    make = lambda *rows: spark.createDataFrame(rows, SCHEMA)
+    keyed.merge_once(scratch_dir, SCHEMA, "id", make(*[(i, "a") for i in range(100)]), _add, "first")
+    before = set(os.listdir(f"{scratch_dir}/key_range=0"))
+    keyed.merge_once(scratch_dir, SCHEMA, "id", make((7, "b"), (8, "x")), _add, "second")
+    after = set(os.listdir(f"{scratch_dir}/key_range=0"))
+    assert before <= after
+    added = [f"{scratch_dir}/key_range=0/{name}" for name in after - before if name.endswith(".parquet")]
+    assert sorted(r.id for r in spark.read.parquet(*added).collect()) == [7, 8]
+    assert _rows(spark, scratch_dir) == sorted([(i, "ab" if i == 7 else "a") for i in range(100) if i != 8], key=str)
+
+
+def test_newest_rows_are_read_alike_however_many_changed(spark, scratch_dir, monkeypatch):
+    make = lambda *rows: spark.createDataFrame(rows, SCHEMA)
+    for name, rows in (("first", [(1, "a"), (2, "b")]), ("second", [(1, "c"), (3, "d")]), ("third", [(1, "x"), (2, "e")])):
+        keyed.merge_once(scratch_dir, SCHEMA, "id", make(*rows), _add, name)
+    for few in (100, 0):
+        monkeypatch.setattr(keyed, "BROADCAST_KEYS", few)
+        assert _rows(spark, scratch_dir) == [(2, "be"), (3, "d")]
