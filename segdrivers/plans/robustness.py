@@ -8,7 +8,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from segdrivers.functions import columns as C
 from segdrivers.operators import metrics as M
-from segdrivers.operators.fits import LOGISTIC, by_segment, fit_models
+from segdrivers.operators.fits import LOGISTIC, by_segment, fit_models, fits_without_parts
 from segdrivers.operators.joins import join_dimension
 from segdrivers.plans import study as S
 from segdrivers.plans.drivers import nine_rows
@@ -95,21 +94,14 @@ def driver_confidence(spark: SparkSession, base: str) -> DataFrame:
     result = S.run_study(nine_rows(spark, base, current=current), FEATURES, segments=list(NINE_SEGMENTS), models=(LOGISTIC,))
     train, x = result.encoded.filter("is_train"), [f"x_{j}" for j in range(len(FEATURES))]
 
-    def without(group: int) -> dict:
-        # the encoded rows are read again, not copied: each fit leaves out other rows
-        kept = train.filter(F.pmod("response_id", F.lit(GROUPS)) != group)
-        return fit_models(kept, x, {LOGISTIC: S.LR_REG}, result.segments)
-
-    with ThreadPoolExecutor(4) as pool:
-        left_out = list(pool.map(without, range(GROUPS)))
+    fitted = {segment: fit for (segment, _), fit in result.fits.items() if fit.status == "ok"}
+    left_out = fits_without_parts(train, x, S.LR_REG, fitted, F.pmod("response_id", F.lit(GROUPS)), GROUPS)
     rows = []
-    for (segment, kind), full in result.fits.items():
-        if full.status == "ok":
-            fits = [f[segment, kind] for f in left_out]
-            errors, n_top = spread_of_fits([f.coefficients for f in fits if f.status == "ok"])
-            for j, feature in enumerate(FEATURES):
-                error = None if errors is None else float(errors[j])
-                rows.append((segment, j, feature, float(full.coefficients[j]), error, n_top[j]))
+    for segment, full in fitted.items():
+        errors, n_top = spread_of_fits(left_out[segment])
+        for j, feature in enumerate(FEATURES):
+            error = None if errors is None else float(errors[j])
+            rows.append((segment, j, feature, float(full.coefficients[j]), error, n_top[j]))
     return spark.createDataFrame(rows, "segment string, slot int, feature string, coefficient double, std_error double, n_top5 int")
 
 

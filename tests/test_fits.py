@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from segdrivers.operators import fits, local_fits
 from segdrivers.operators.fits import LOGISTIC, SVM, by_segment, fit_models
@@ -82,3 +83,41 @@ def test_a_point_more_for_every_service(spark, tiny):
         rows = [r for r in found if r["segment"] == segment]
         assert len({(r["n_rows"], r["mean_probability"]) for r in rows}) == 1
         assert all(0 < r["n_raised"] <= r["n_rows"] for r in rows)
+
+
+def test_large_segments_share_a_few_passes(spark, data_dir, monkeypatch):
+    encoded = drivers._study(spark, f"{data_dir}/sf0.01", models=(LOGISTIC,)).encoded.filter("is_train")
+    x, segments = [f"x_{j}" for j in range(14)], ["all", "business", "economy", "short"]
+    exact = fit_models(encoded, x, REGS, segments)
+    monkeypatch.setattr(fits, "LOCAL_ROWS", 0)
+    monkeypatch.setattr(fits, "START_ROWS", 2000)
+    spark.sparkContext.setJobGroup("joint fits", "fits of large segments")
+    found = fit_models(encoded, x, REGS, segments)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("joint fits"))
+    spark.sparkContext.setJobGroup("other", "")
+    assert 0 < jobs < 60  # all eight models take their steps together
+    rows = encoded.select("segment", "label", *x).toPandas()
+    for segment, own in rows[rows["segment"].isin(segments)].groupby("segment"):
+        X, y = own[x].to_numpy(float), own["label"].to_numpy()
+        for kind in REGS:
+            one, other = found[segment, kind], exact[segment, kind]
+            values = [_objective(kind, np.array([f.intercept, *f.coefficients]), X, y, other.std) for f in (one, other)]
+            assert values[0] == pytest.approx(values[1], abs=1e-4 if kind == SVM else 1e-9)
+        assert found[segment, LOGISTIC].coefficients == pytest.approx(exact[segment, LOGISTIC].coefficients, rel=1e-3, abs=1e-4)
+
+
+def test_fits_without_a_part_are_those_of_the_other_rows(spark):
+    rnd = np.random.default_rng(3)
+    X = rnd.integers(0, 6, size=(900, 3)).astype(float)
+    part = np.arange(900) % 3
+    X[part != 2, 2] = 1.0  # constant once part 2 is left out
+    y = (X[:, 0] - X[:, 1] + X[:, 2] / 4 + rnd.normal(0, 2, 900) > 0).astype(int)
+    rows = [("s", int(t), int(g), *map(float, v)) for t, g, v in zip(y, part, X)] + [("t", int(i % 3 == 0), i % 3, float(i), 1.0, 1.0) for i in range(30)]
+    train = by_segment(spark.createDataFrame(rows, "segment string, label int, part int, x_0 double, x_1 double, x_2 double"))
+    names = ["x_0", "x_1", "x_2"]
+    whole = {s: f for (s, _), f in fit_models(train, names, {LOGISTIC: 1e-5}, ["s", "t"]).items()}
+    found = fits.fits_without_parts(train, names, 1e-5, whole, F.col("part"), 3)
+    assert len(found["t"]) == 2  # without part 0 one label remains
+    for g in range(3):
+        expected = fit_models(train.filter(F.col("part") != g), names, {LOGISTIC: 1e-5}, ["s"])["s", LOGISTIC].coefficients
+        assert found["s"][g] == pytest.approx(expected, abs=1e-5)
