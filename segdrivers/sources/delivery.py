@@ -38,6 +38,8 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "encoding": "UTF-8",
 }
+#: Records in one written file: a file whose records may span lines is read by one task.
+CSV_RECORDS = 200_000
 
 
 def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +64,7 @@ def write_survey_csv(df: DataFrame, path: str) -> None:
     )
     options = {k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}
     as_it_is = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}  # the writer trims by default
-    out.write.mode("overwrite").options(**options | as_it_is).csv(path)
+    out.write.mode("overwrite").option("maxRecordsPerFile", CSV_RECORDS).options(**options | as_it_is).csv(path)
 
 
 # ---------------------------------------------------------------- keyed merge by day

@@ -99,3 +99,14 @@ def test_csv_keeps_white_space_around_text(spark, tiny, scratch_dir):
     write_survey_csv(sheets, f"{scratch_dir}/csv")
     padded = "satisfaction <> trim(satisfaction)"
     assert read_survey_csv(spark, f"{scratch_dir}/csv").filter(padded).count() == sheets.filter(padded).count() > 0
+
+
+def test_many_csv_records_make_several_files(spark, scratch_dir, monkeypatch):
+    from segdrivers.schema import SURVEY_RESPONSES
+    from segdrivers.sources import delivery
+
+    monkeypatch.setattr(delivery, "CSV_RECORDS", 10)
+    rows = [(i, *[None] * (len(SURVEY_RESPONSES) - 1)) for i in range(35)]
+    delivery.write_survey_csv(spark.createDataFrame(rows, SURVEY_RESPONSES).coalesce(1), f"{scratch_dir}/csv")
+    assert len([f for f in os.listdir(f"{scratch_dir}/csv") if f.endswith(".csv")]) == 4
+    assert delivery.read_survey_csv(spark, f"{scratch_dir}/csv").count() == 35
