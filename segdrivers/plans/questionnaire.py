@@ -47,13 +47,15 @@ def _loss_sums(train: DataFrame, mean: np.ndarray, spread: np.ndarray, models: d
         sums = dict.fromkeys(models, 0.0)
         for batch in batches:
             z = (batch[X].to_numpy() - mean) / spread
-            sign = 2.0 * batch["label"].to_numpy() - 1
+            signed = np.c_[z, np.ones(len(z))] * (2.0 * batch["label"].to_numpy() - 1)[:, None]
             for key, (slots, weights) in models.items():
-                rows = np.c_[z[:, slots], np.ones(len(z))] * sign[:, None]
+                rows = signed[:, [*slots, -1]]
                 margin = rows @ weights
-                miss = np.exp(-np.logaddexp(0, margin))
+                small = np.exp(-np.abs(margin))
+                miss = np.where(margin > 0, small, 1) / (1 + small)
                 curve = rows.T @ (rows * (miss * (1 - miss))[:, None])
-                sums[key] = sums[key] + np.r_[np.logaddexp(0, -margin).sum(), -(miss @ rows), curve.ravel()]
+                loss = (np.log1p(small) + np.maximum(-margin, 0)).sum()
+                sums[key] = sums[key] + np.r_[loss, -(miss @ rows), curve.ravel()]
         for key, values in sums.items():
             if np.ndim(values):
                 yield pd.DataFrame({"model": key, "place": np.arange(len(values)), "value": values})
@@ -65,14 +67,28 @@ def _loss_sums(train: DataFrame, mean: np.ndarray, spread: np.ndarray, models: d
     return out
 
 
-def _fit_together(train: DataFrame, n: int, mean: np.ndarray, spread: np.ndarray, starts: dict, reg: float) -> dict:
+def _sums_at_start(train: DataFrame, mean: np.ndarray, spread: np.ndarray, chosen: list[int], weights: np.ndarray) -> dict:
+    """The sums of `chosen` with each other question at weight 0: one model of all questions holds them all."""
+    width = len(X) + 1
+    whole = np.zeros(width)
+    whole[[*chosen, -1]] = weights
+    sums = _loss_sums(train, mean, spread, {0: (list(range(len(X))), whole)})[0]
+    slope, curve, out = sums[1 : width + 1], sums[width + 1 :].reshape(width, width), {}
+    for j in set(range(len(X))) - set(chosen):
+        own = [*chosen, j, width - 1]
+        out[j] = np.r_[sums[0], slope[own], curve[np.ix_(own, own)].ravel()]
+    return out
+
+
+def _fit_together(train: DataFrame, n: int, mean: np.ndarray, spread: np.ndarray, starts: dict, reg: float, first: dict) -> dict:
     """(objective, weights) at the minimum of each model, by Newton steps that all models take in the same pass.
 
-    A step that leads up is halved.
+    `first` has the sums at their starts. A step that leads up is halved.
     """
     tried, kept, done = dict(starts), {}, {}
     while tried:
-        for key, sums in _loss_sums(train, mean, spread, tried).items():
+        found, first = first or _loss_sums(train, mean, spread, tried), {}
+        for key, sums in found.items():
             slots, weights = tried[key]
             k = len(weights)
             penalty = np.r_[np.full(k - 1, reg), 0.0]
@@ -107,7 +123,7 @@ def add_questions(rows: DataFrame, reg: float = S.LR_REG) -> DataFrame:
     chosen, weights, objectives, fits = [], np.array([np.log(positive / (n - positive))]), [], []
     while len(chosen) < len(X):
         starts = {j: ([*chosen, j], np.insert(weights, -1, 0.0) if chosen else np.r_[0.0, weights]) for j in range(len(X)) if j not in chosen}
-        fitted = _fit_together(train, n, mean, spread, starts, reg)
+        fitted = _fit_together(train, n, mean, spread, starts, reg, _sums_at_start(train, mean, spread, chosen, weights))
         best = min(fitted, key=lambda j: (fitted[j][0], j))
         objective, weights = fitted[best]
         chosen.append(best)
