@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from segdrivers.functions import columns as C
 from segdrivers.operators import metrics as M
-from segdrivers.operators.fits import LOGISTIC, by_segment, fit_models, fits_without_parts
+from segdrivers.operators.fits import LOGISTIC, blocks_without_parts, by_segment, fit_models
 from segdrivers.operators.joins import join_dimension
 from segdrivers.plans import study as S
-from segdrivers.plans.drivers import nine_rows
+from segdrivers.plans.drivers import in_segments
 from segdrivers.schema import NINE_SEGMENTS, RATING_COLUMNS
 from segdrivers.session import store
 from segdrivers.sources.current import current_versions, with_typed
@@ -35,7 +35,13 @@ CONTEXT = ["arrival_delay_min", "distance", "is_business"]
 
 
 def backtest_rows(responses: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Tagged rows of a study with one segment per month, and the months.
+    """`backtest_sheets` with a row for each month."""
+    rows, months = backtest_sheets(responses)
+    return rows.select(F.explode("segments").alias("segment"), *[c for c in rows.columns if c != "segments"]), months
+
+
+def backtest_sheets(responses: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Rows of a study with one segment per month, and the months.
 
     A month's training rows are the versions that were current at its first
     instant; its test rows are today's versions of the sheets submitted in it.
@@ -59,15 +65,15 @@ def backtest_rows(responses: DataFrame) -> tuple[DataFrame, list[str]]:
     name = lambda m: F.format_string("%04d-%02d", F.floor(m / 12), m % 12 + 1)
     every = F.array(*[F.lit(m) for m in months]).cast("array<int>")
     held = F.filter(every, lambda m: (m >= F.col("known_from")) & (F.col("known_to").isNull() | (m <= F.col("known_to"))))
-    train = versions.select("response_id", "label", F.lit(True).alias("is_train"), *FEATURES, F.explode(held).alias("month"))
-    test = tested.select("response_id", "label", F.lit(False).alias("is_train"), *FEATURES, F.col("submitted").alias("month"))
-    rows = train.unionByName(test).withColumn("segment", name(F.col("month"))).drop("month")
+    train = versions.select("response_id", "label", F.lit(True).alias("is_train"), *FEATURES, held.alias("months"))
+    test = tested.select("response_id", "label", F.lit(False).alias("is_train"), *FEATURES, F.array("submitted").alias("months"))
+    rows = train.unionByName(test).withColumn("segments", F.transform("months", name)).drop("months")
     return rows, [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in months]
 
 
 def next_month_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Both models trained on everything known when a month began, and how well they did in that month."""
-    rows, months = backtest_rows(read_table(spark, base, "survey_responses"))
+    rows, months = backtest_sheets(read_table(spark, base, "survey_responses"))
     found = S.run_study(rows, FEATURES, segments=months, dictionary_from="train").metrics
     columns = ["model", "status", "n_train", "n_test", "n_unseen", *S.METRIC_COLUMNS[5:]]
     return found.select(F.col("segment").alias("month"), *columns)
@@ -91,11 +97,9 @@ def spread_of_fits(fits: list[np.ndarray], k: int = S.TOP_K) -> tuple[np.ndarray
 def driver_confidence(spark: SparkSession, base: str) -> DataFrame:
     """How certain each segment's logistic ranking is: standard errors, and how often a rating stays in the top five."""
     current = store(S.current_rows(read_table(spark, base, "survey_responses")))
-    result = S.run_study(nine_rows(spark, base, current=current), FEATURES, segments=list(NINE_SEGMENTS), models=(LOGISTIC,))
-    train, x = result.encoded.filter("is_train"), [f"x_{j}" for j in range(len(FEATURES))]
-
+    result = S.run_study(in_segments(current), FEATURES, segments=list(NINE_SEGMENTS), models=(LOGISTIC,), part=F.pmod("response_id", F.lit(GROUPS)))
     fitted = {segment: fit for (segment, _), fit in result.fits.items() if fit.status == "ok"}
-    left_out = fits_without_parts(train, x, S.LR_REG, fitted, F.pmod("response_id", F.lit(GROUPS)), GROUPS)
+    left_out = blocks_without_parts(result.blocks, S.LR_REG, fitted, GROUPS)
     rows = []
     for segment, full in fitted.items():
         errors, n_top = spread_of_fits(left_out[segment])
