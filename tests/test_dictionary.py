@@ -29,3 +29,17 @@ def test_wide_feature_is_rejected(spark):
         assert "'f'" in str(exc)
     else:
         raise AssertionError("expected a ValueError")
+
+
+def test_sheets_with_several_segments_are_coded_as_their_rows(spark, monkeypatch):
+    rows = [(1, ["a", "b \"1\""], "4", 0), (2, ["a"], "10", 1), (3, ["b \"1\""], "10", 1), (4, ["a", "b \"1\""], "4", 0), (5, ["b \"1\""], "10", 1)]
+    sheets = spark.createDataFrame(rows, "response_id long, segments array<string>, f string, label int")
+    each = sheets.selectExpr("explode(segments) AS segment", "response_id", "f", "label")
+    d = D.sheet_dictionaries(sheets, ["f"])
+    assert sorted(d.collect()) == sorted(D.fit_dictionaries(each, ["f"]).collect())
+    some = d.filter("segment = 'a' OR value = '4'")  # one text is unknown in the other segment
+    want = sorted((r.segment, r.response_id, r.x_0 is None, r.x_0 or 0) for r in D.encode(each, some, ["f"]).collect())
+    for limit in (100, 0):
+        monkeypatch.setattr(D, "SENT_ENTRIES", limit)
+        found = D.encode_sheets(sheets, some, ["f"], 3, ["response_id", "label"]).collect()
+        assert sorted((r.segment, r.response_id, r.x_0 is None, r.x_0 or 0) for r in found) == want

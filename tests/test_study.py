@@ -49,3 +49,10 @@ def test_confusion_long_form_matches_metrics(spark, tiny, result):
     m = {(r["segment"], r["model"]): r["n_test"] for r in S.metrics_table(result).collect() if r["status"] == "ok"}
     assert per == m
     assert set(s for s, _ in per) <= set(NINE_SEGMENTS)
+
+
+def test_training_rows_are_kept_as_few_matrices(spark, tiny, result):
+    sizes = {r["segment"]: r["n_train"] for r in drivers.segment_sizes(spark, tiny).collect()}
+    stored = result.blocks.groupBy("segment").agg(F.sum("n").alias("n"), F.count("n").alias("blocks")).collect()
+    assert {r["segment"]: r["n"] for r in stored} == {s: n for s, n in sizes.items() if n}
+    assert sum(r["blocks"] for r in stored) < sum(sizes.values()) / 10
