@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from segdrivers.plans import drivers
 from segdrivers.plans import study as S
 from segdrivers.schema import NINE_SEGMENTS
+from segdrivers.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +57,17 @@ def test_training_rows_are_kept_as_few_matrices(spark, tiny, result):
     stored = result.blocks.groupBy("segment").agg(F.sum("n").alias("n"), F.count("n").alias("blocks")).collect()
     assert {r["segment"]: r["n"] for r in stored} == {s: n for s, n in sizes.items() if n}
     assert sum(r["blocks"] for r in stored) < sum(sizes.values()) / 10
+
+
+def test_sheets_are_read_once(spark, tiny):
+    current = S.current_rows(read_table(spark, tiny, "survey_responses"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = drivers.in_segments(current.mapInArrow(counted, current.schema))
+    assert len(S.metrics_table(S.run_study(rows, segments=list(NINE_SEGMENTS))).collect()) == 18
+    assert read.value == current.count()
