@@ -11,7 +11,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segdrivers.functions import columns as C
@@ -62,13 +62,18 @@ def backtest_sheets(responses: DataFrame) -> tuple[DataFrame, list[str]]:
     )
     tested = versions.filter("is_current")
     months = sorted(r[0] for r in tested.select("submitted").distinct().collect())
-    name = lambda m: F.format_string("%04d-%02d", F.floor(m / 12), m % 12 + 1)
-    every = F.array(*[F.lit(m) for m in months]).cast("array<int>")
-    held = F.filter(every, lambda m: (m >= F.col("known_from")) & (F.col("known_to").isNull() | (m <= F.col("known_to"))))
-    train = versions.select("response_id", "label", F.lit(True).alias("is_train"), *FEATURES, held.alias("months"))
-    test = tested.select("response_id", "label", F.lit(False).alias("is_train"), *FEATURES, F.array("submitted").alias("months"))
-    rows = train.unionByName(test).withColumn("segments", F.transform("months", name)).drop("months")
-    return rows, [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in months]
+    names = [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in months]
+    every = F.array(*[F.lit(n) for n in names]).cast("array<string>")
+
+    def months_before(m: Column) -> Column:
+        return sum((F.when(m > F.lit(month), 1).otherwise(0) for month in months), F.lit(0))
+
+    # The months that knew a version follow each other, so they are a slice of all months.
+    first, end = months_before(F.col("known_from")), F.coalesce(F.when(F.col("known_to").isNotNull(), months_before(F.col("known_to") + 1)), F.lit(len(months)))
+    held = F.slice(every, first + 1, F.greatest(end - first, F.lit(0)))
+    train = versions.select("response_id", "label", F.lit(True).alias("is_train"), *FEATURES, held.alias("segments"))
+    test = tested.select("response_id", "label", F.lit(False).alias("is_train"), *FEATURES, F.slice(every, months_before(F.col("submitted")) + 1, F.lit(1)).alias("segments"))
+    return train.unionByName(test), names
 
 
 def next_month_backtest(spark: SparkSession, base: str) -> DataFrame:
