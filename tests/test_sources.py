@@ -31,6 +31,11 @@ def test_current_versions_and_first_receipts(spark):
     assert sorted(current_versions(cur).collect()) == sorted(cur.collect())
 
 
+def test_deliveries_are_sorted_once_to_pick_versions(spark):
+    plan = current_versions(spark.createDataFrame([_sheet(1, 0)], SURVEY_RESPONSES))._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" in plan and "WindowGroupLimit" not in plan
+
+
 def test_csv_round_trip_keeps_text_byte_for_byte(spark, scratch_dir):
     # Made-up comments with commas, quotes, line breaks and non-ASCII text.
     comments = ['ok, "fine"\nsecond line', "Ünïcödé ✈️ 日本語", "", None]
