@@ -43,3 +43,15 @@ def test_sheets_with_several_segments_are_coded_as_their_rows(spark, monkeypatch
         monkeypatch.setattr(D, "SENT_ENTRIES", limit)
         found = D.encode_sheets(sheets, some, ["f"], 3, ["response_id", "label"]).collect()
         assert sorted((r.segment, r.response_id, r.x_0 is None, r.x_0 or 0) for r in found) == want
+
+
+def test_segments_can_take_their_own_features_of_kept_sheets(spark):
+    # sheet 2 lacks g and sheet 3 lacks f: they count only where the other one is asked for
+    rows = [(1, ["a", "b"], "4", "x"), (2, ["a", "b"], "10", None), (3, ["b"], None, "y"), (4, ["c"], "4", "z"), (5, ["b"], "10", "y")]
+    sheets = D.keep_sheets(spark.createDataFrame(rows, "response_id long, segments array<string>, f string, g string"), ["f", "g"], ["response_id"])
+    slots = {"a": [0], "b": [1]}
+    d = D.sheet_dictionaries(sheets, ["slot"], slots=slots)
+    assert sorted((r.segment, r.value, r.n, r.idx) for r in d.collect()) == [("a", "10", 1, 0), ("a", "4", 1, 1), ("b", "x", 1, 1), ("b", "y", 2, 0)]
+    form = "segment string, response_id long, x_0 double"
+    found = D.encode_sheets(sheets, d, ["slot"], 4, ["response_id"], form=form, slots=slots).collect()
+    assert sorted(map(tuple, found)) == [("a", 1, 1.0), ("a", 2, 0.0), ("b", 1, 1.0), ("b", 3, 0.0), ("b", 5, 0.0)]

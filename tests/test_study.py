@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from segdrivers.plans import drivers
 from segdrivers.plans import study as S
-from segdrivers.schema import NINE_SEGMENTS
+from segdrivers.schema import NINE_SEGMENTS, RATING_COLUMNS
 from segdrivers.sources.tables import read_table
 
 
@@ -71,3 +71,16 @@ def test_sheets_are_read_once(spark, tiny):
     rows = drivers.in_segments(current.mapInArrow(counted, current.schema))
     assert len(S.metrics_table(S.run_study(rows, segments=list(NINE_SEGMENTS))).collect()) == 18
     assert read.value == current.count()
+
+
+def test_studies_of_different_ratings_share_stored_sheets(spark, tiny):
+    current = S.current_rows(read_table(spark, tiny, "survey_responses")).withColumn("segments", F.array(F.lit("all"), F.lit("few")))
+    sheets, few = S.keep(current), list(RATING_COLUMNS[3:6])
+    alone = S.run_study(current.withColumn("segments", F.array(F.lit("few"))), few, segments=["few"])
+    shared = S.run_study(current, few, segments=["few"], sheets=sheets, slots={"few": [3, 4, 5]})
+    assert sorted(shared.dictionary.collect()) == sorted(alone.dictionary.collect())
+    for key, fit in alone.fits.items():
+        assert fit.status == "ok" and shared.fits[key].n_train == fit.n_train
+        assert abs(shared.fits[key].coefficients - fit.coefficients).max() < 1e-5
+    assert shared.train.count() == alone.fits["few", "logistic"].n_train
+    assert shared._train is None and shared._test is None  # nothing was stored for a single pass
